@@ -7,6 +7,7 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, taken from the session.
 
     ``spark.checkpoint.dir`` is read from the session and handed to the
-    SparkContext when it has none yet. A job that needs reliable checkpoints
-    fails early when neither is set.
+    SparkContext when it has none yet. On a single-machine ``local`` master,
+    where every task shares one disk, an unset folder is replaced by a fresh
+    temporary one; on a cluster a job that needs reliable checkpoints fails
+    early instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder that every "
