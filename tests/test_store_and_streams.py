@@ -122,3 +122,16 @@ def test_refresh_aborts_on_a_broken_reference(spark, workdir, monkeypatch):
         raised = True
     assert raised
     assert not store.exists("rfm_scores")
+
+
+def test_saved_weather_files_read_like_the_table(spark, workdir):
+    from vitrine.operators import weather as W
+    from vitrine.sources.weather import weather_json_scan
+    # A made-up saved response for the test.
+    doc = ('{"latitude": 48.85, "longitude": 2.35, "timezone": "Europe/Paris", "daily": '
+           '{"time": ["2021-03-01", "2021-03-02"], "temperature_2m_mean": [12.0, 12.5]}}')
+    with open(f"{workdir}/r1.json", "w") as fh:
+        fh.write(doc)
+    responses = weather_json_scan(spark, workdir)
+    monthly = W.monthly_temperature(W.flatten_weather(responses)).collect()
+    assert [(r.annee, r.mois, r.temp_mois) for r in monthly] == [(2021, 3, D("12.2"))]
