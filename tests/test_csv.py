@@ -120,3 +120,59 @@ def test_export_round_trip_keeps_strings_and_nulls(spark, workdir):
     back = loading.export_table_csv(df, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     assert csv_scan(spark, path, schemas.ARTICLES).count() == 5
+
+
+def test_run_pipeline_from_csv_files_twice(spark, workdir):
+    from tests.fixture import write_fixture
+    from vitrine.plans import pipeline
+    from vitrine.sources.tables import read_table as read
+
+    tables = write_fixture(spark, workdir + "/tables")
+    csv_dir = workdir + "/csv"
+    for name in schemas.INPUT_TABLES:
+        df = read(spark, tables, name)
+        if name == "purchases":
+            df = df.drop("recu_le")
+        if name == "customers":
+            df = df.select("pays", "id_client", "age", "date_inscription", "statut_membre")
+        csv_sink(df.coalesce(1), f"{csv_dir}/{name}")
+    import glob
+    import shutil
+    for name in schemas.INPUT_TABLES:
+        part = glob.glob(f"{csv_dir}/{name}/part-*.csv")[0]
+        shutil.copy(part, f"{csv_dir}/{name}.csv")
+    root = workdir + "/store"
+    first = sorted(tuple(r) for r in pipeline.run_pipeline(spark, csv_dir, root).collect())
+    second = sorted(tuple(r) for r in pipeline.run_pipeline(spark, csv_dir, root).collect())
+    assert first == second
+    assert [(r[0], r[5]) for r in first] == [(1, "Fidèle"), (2, "Champion"), (3, "Inactif")]
+    store = TableStore(spark, root)
+    assert pipeline.table_scan(store, "sales", ["id_transaction"]).count() == 5
+
+
+def test_load_tables_aborts_on_one_bad_row(spark, workdir):
+    from vitrine.plans import pipeline
+    from vitrine.plans.refresh import LoadAborted
+    csv_dir = workdir + "/csv"
+    import os
+    os.makedirs(csv_dir)
+    contents = {
+        "customers": "id_client,age,statut_membre,pays,date_inscription\n1,30,Active,France,2020-01-01\n",
+        "product_groups": "id_group,nom_group,description\n1,Tops,\n",
+        "articles": "id_article,nom,couleur,prix,saison,note_moyenne\n1,Polo,,10.00,Été,\n",
+        "article_product_groups": "id_article,id_group\n1,1\n1,9\n",
+        "purchases": "id_transaction,id_client,id_article,date_achat,quantite,prix_total,canal\n"
+                     "1,1,1,2023-01-01,1,10.00,online\n",
+    }
+    for name, text in contents.items():
+        with open(f"{csv_dir}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    store = TableStore(spark, workdir + "/store")
+    pipeline.reset_tables(spark, store)
+    try:
+        pipeline.load_tables(spark, csv_dir, store)
+        aborted = False
+    except LoadAborted:
+        aborted = True
+    assert aborted
+    assert pipeline.table_scan(store, "customers").count() == 0

@@ -98,9 +98,19 @@ def filter_options(fact: DataFrame, rfm: DataFrame) -> DataFrame:
     return (pairs.unionByName(segments).filter(F.col("value").isNotNull()).distinct())
 
 
-def sales_kpis(fact: DataFrame) -> DataFrame:
+def one_row_per_sale(fact: DataFrame) -> DataFrame:
+    """The fact reduced to one row per id_transaction (its rows differ only
+    in categorie, which becomes NULL)."""
+    return (fact.withColumn("categorie", F.lit(None).cast("string"))
+            .dropDuplicates(["id_transaction"]).select(*fact.columns))
+
+
+def sales_kpis(fact: DataFrame, per_transaction: bool = False) -> DataFrame:
     """The headline figures: revenue, rows, distinct buyers and sales, mean
-    basket per row and mean unit price per row; all 0 on empty input."""
+    basket per row and mean unit price per row; all 0 on empty input.
+    ``per_transaction`` counts each sale once instead of once per category."""
+    if per_transaction:
+        fact = one_row_per_sale(fact)
     agg = fact.agg(
         F.coalesce(F.sum("prix_total"), F.lit(0)).cast("decimal(20,2)").alias("ca_total"),
         F.count(F.lit(1)).alias("nb_lignes"),
@@ -123,12 +133,14 @@ def revenue_by_season_category(fact: DataFrame) -> DataFrame:
             .agg(F.sum("prix_total").cast("decimal(20,2)").alias("prix_total")))
 
 
-def channel_share(fact: DataFrame) -> DataFrame:
+def channel_share(fact: DataFrame, per_transaction: bool = False) -> DataFrame:
     """Revenue per channel and its percentage of all revenue (2 decimals).
 
     The share is taken over the per-channel rows, a handful, so the window
     over all of them is cheap.
     """
+    if per_transaction:
+        fact = one_row_per_sale(fact)
     per_channel = fact.groupBy("canal").agg(
         F.sum("prix_total").cast("decimal(20,2)").alias("prix_total"))
     total = F.sum("prix_total").over(Window.partitionBy())
@@ -138,8 +150,10 @@ def channel_share(fact: DataFrame) -> DataFrame:
                             num_scale=2, den_scale=2).alias("part_pct"))
 
 
-def monthly_revenue(fact: DataFrame) -> DataFrame:
+def monthly_revenue(fact: DataFrame, per_transaction: bool = False) -> DataFrame:
     """Revenue per 'yyyy-MM' month of purchase; months without rows absent."""
+    if per_transaction:
+        fact = one_row_per_sale(fact)
     return (fact.groupBy(month_label(F.col("date_achat")).alias("mois"))
             .agg(F.sum("prix_total").cast("decimal(20,2)").alias("prix_total")))
 

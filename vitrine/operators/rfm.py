@@ -105,11 +105,14 @@ def rfm_scores(metrics: DataFrame, snapshot: str | None = None) -> DataFrame:
     """
     scored = with_position_score(metrics, "frequence", "score_f", snapshot)
     scored = with_position_score(scored, "montant", "score_m", snapshot)
-    scored = with_recency_score(scored, snapshot)
+    scored = rfm_segment(with_recency_score(scored, snapshot))
+    return scored.select(*_group_cols(snapshot), *RFM_COLUMNS)
+
+
+def rfm_segment(scores: DataFrame) -> DataFrame:
+    """Add ``score_rfm`` (sum of the three scores, 3-15) and ``segment``."""
     total = (F.col("score_r") + F.col("score_f") + F.col("score_m")).cast("int")
-    return scored.select(*_group_cols(snapshot), "id_client", "recence", "frequence",
-                         "montant", "score_r", "score_f", "score_m",
-                         total.alias("score_rfm"), segment_name(total).alias("segment"))
+    return scores.withColumn("score_rfm", total).withColumn("segment", segment_name(total))
 
 
 def rfm_segment_distribution(rfm: DataFrame) -> DataFrame:
