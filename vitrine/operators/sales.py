@@ -11,9 +11,9 @@
 * catalogue and groups: repeated rows are exact copies, one is kept.
 * categories: an article's distinct links to a group that exists.
 
-All reductions are hash aggregations with ``max(struct(...))``, which Spark
-pre-aggregates inside each map task before the shuffle, so a hot id does not
-pile its rows into one reducer.
+All reductions are aggregations (``max(struct(...))`` or a distinct) that
+Spark pre-aggregates inside each map task before the shuffle, so a hot id or
+a pile of copies does not reach one reducer as many rows.
 """
 
 from __future__ import annotations
@@ -72,7 +72,9 @@ def sales(purchases: DataFrame, customers: DataFrame, articles: DataFrame) -> Da
 
     Field rules are checked first so that the joins with the customer and
     article ids only carry candidate rows; the semi-joins never duplicate a
-    sale whatever the parents' repeats.
+    sale whatever the parents' repeats. The id lists are broadcast when
+    small; otherwise adaptive execution splits the shuffle partition of a
+    customer or article holding a large share of the purchases.
     """
     current = current_purchases(purchases)
     filled = current.filter(
