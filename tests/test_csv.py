@@ -26,7 +26,7 @@ TRICKY = ('﻿nom,id_article,prix\r\n"Pull ""long"", col V",1,10.00\r\n'
 def test_split_handles_bom_quotes_crlf_and_empty_lines():
     header, records = split_csv_text(TRICKY)
     assert header == ["nom", "id_article", "prix"]
-    assert records == [['Pull "long", col V', "1", "10.00"], ["deux\nlignes", "2", "3,50"],
+    assert list(records) == [['Pull "long", col V', "1", "10.00"], ["deux\nlignes", "2", "3,50"],
                        ["  espace ", "3"], ["", "4", "5.00", "extra"]]
 
 
