@@ -11,14 +11,14 @@
 * catalogue and groups: repeated rows are exact copies, one is kept.
 * categories: an article's distinct links to a group that exists.
 
-All reductions are aggregations (``max(struct(...))`` or a distinct) that
-Spark pre-aggregates inside each map task before the shuffle, so a hot id or
-a pile of copies does not reach one reducer as many rows.
+All reductions (a top-1 per key, ``max(struct(...))`` or a distinct) are
+applied inside each map task before the shuffle as well as after it, so a hot
+id or a pile of copies does not reach one reducer as many rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PURCHASE_COLUMNS = ["id_transaction", "id_client", "id_article", "date_achat",
@@ -32,14 +32,16 @@ REJECT_REASONS = ["null_field", "bad_quantity", "unknown_client", "unknown_artic
 def current_purchases(purchases: DataFrame) -> DataFrame:
     """One row per ``id_transaction``: the one with the greatest ``recu_le``.
 
-    Rows equal in (id_transaction, recu_le) are identical, so comparing the
-    whole row after ``recu_le`` only makes the choice deterministic.
+    Rows equal in (id_transaction, recu_le) are identical, so any of them is
+    the answer. Spark plans ``row_number() == 1`` as a top-1 limit applied in
+    each map task before the shuffle and again after it, so resends are
+    collapsed before they move and a pile of copies of one id never reaches
+    a reducer as many rows.
     """
-    rest = [c for c in PURCHASE_COLUMNS if c not in ("id_transaction", "recu_le")]
-    newest = F.max(F.struct("recu_le", *rest)).alias("_row")
-    return (purchases.groupBy("id_transaction").agg(newest)
-            .select("id_transaction", *[F.col(f"_row.{c}").alias(c) for c in rest],
-                    F.col("_row.recu_le").alias("recu_le")))
+    newest = Window.partitionBy("id_transaction").orderBy(F.col("recu_le").desc())
+    return (purchases.withColumn("_rank", F.row_number().over(newest))
+            .filter(F.col("_rank") == 1)
+            .select(*PURCHASE_COLUMNS))
 
 
 def _known(ids: DataFrame, key: str, flag: str) -> DataFrame:
