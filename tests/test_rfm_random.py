@@ -103,3 +103,34 @@ def test_approx_scores_within_tolerance(spark):
             assert abs(a.score_f - e.score_f) == 1
             assert min(abs(pos_f[cid] - c) for c in changes) <= max(tol, 1) + n / 200
         assert a.score_rfm == a.score_r + a.score_f + a.score_m
+
+
+def test_approx_buyers_and_frequent_articles_within_bounds(spark):
+    from pyspark.sql import functions as F
+    from vitrine.plans import approx, reports
+    folder = sf_dir("sf0.01")
+    exact = {r.pays: r for r in reports.revenue_by_country(spark, folder).collect()}
+    for r in approx.approx_buyers_by_country(spark, folder).collect():
+        assert abs(r.nb_clients_approx - exact[r.pays].nb_clients) <= 0.05 * exact[r.pays].nb_clients
+        assert r.nb_transactions == exact[r.pays].nb_transactions
+    sales = RetailInputs(spark, folder).sales
+    n = sales.count()
+    counts = {r.id_article: r.c for r in sales.groupBy("id_article").agg(
+        F.count(F.lit(1)).alias("c")).collect()}
+    listed = {r.id_article: r.nb_ventes_approx
+              for r in approx.approx_top_articles(spark, folder).collect()}
+    assert {a for a, c in counts.items() if c >= 0.01 * n} <= set(listed)
+    assert all(counts[a] >= 0.009 * n and abs(v - counts[a]) <= 0.001 * n
+               for a, v in listed.items())
+
+
+def test_approx_percentiles_within_rank_tolerance(spark):
+    import math
+    from vitrine.plans import approx
+    folder = sf_dir("sf0.01")
+    values = sorted(r.montant for r in rfm.rfm_metrics(spark, folder).collect())
+    n = len(values)
+    for r in approx.approx_spend_percentiles(spark, folder).collect():
+        target = math.ceil(r.p * n)
+        positions = [i + 1 for i, v in enumerate(values) if v == r.montant_approx]
+        assert min(abs(p - target) for p in positions) <= 0.001 * n + 1

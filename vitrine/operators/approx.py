@@ -22,13 +22,18 @@ ACCURACY = 100_000  # quantile summaries: rank error at most n / ACCURACY
 def approx_buyers_by_country(sales_df: DataFrame, customers: DataFrame,
                              rsd: float = 0.01) -> DataFrame:
     """Distinct buyers per country estimated with HyperLogLog++ (relative
-    standard deviation ``rsd``), and the exact number of sales."""
-    return (sales_df.select("id_client")
-            .join(customers.select("id_client", "pays"), "id_client")
+    standard deviation ``rsd``), and the exact number of sales.
+
+    Sales are first counted per buyer, so the join with the customers moves
+    one row per buyer, and the per-country sketches are merged from
+    per-partition partial sketches.
+    """
+    per_buyer = sales_df.groupBy("id_client").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_buyer.join(customers.select("id_client", "pays"), "id_client")
             .groupBy("pays")
             .agg(F.approx_count_distinct("id_client", rsd).cast("double")
                  .alias("nb_clients_approx"),
-                 F.count(F.lit(1)).alias("nb_transactions")))
+                 F.sum("_n").cast("long").alias("nb_transactions")))
 
 
 def _cut_positions(n: int) -> list[int]:
