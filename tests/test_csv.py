@@ -176,3 +176,16 @@ def test_load_tables_aborts_on_one_bad_row(spark, workdir):
         aborted = True
     assert aborted
     assert pipeline.table_scan(store, "customers").count() == 0
+
+
+def test_csv_scan_by_table_name_applies_defaults(spark, workdir):
+    path = workdir + "/p"
+    import os
+    os.makedirs(path)
+    # A made-up purchase file without its channel column.
+    with open(f"{path}/p.csv", "w", encoding="utf-8") as fh:
+        fh.write("prix_total,id_transaction,id_client,id_article,date_achat,quantite\n"
+                 "10.00,1,2,3,2023-01-01,1\n")
+    row = csv_scan(spark, path, "purchases").collect()[0]
+    assert (row.id_transaction, row.canal, row.prix_total) == (1, "online", D("10.00"))
+    assert row.recu_le is None

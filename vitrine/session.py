@@ -13,13 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
-# runtime sizes, splits skewed partitions and coalesces small ones.
+# runtime sizes, splits the partition of a hot key in a join and coalesces
+# small partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (one row per purchase id) kept in RocksDB, off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
