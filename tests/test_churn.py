@@ -21,3 +21,15 @@ def test_model_beats_chance_on_held_out_customers(spark):
     assert scored.count() == current_customers(inp.customers_raw).count()
     bounds = scored.agg(F.min("proba_depart"), F.max("proba_depart")).collect()[0]
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def test_churn_risk_covers_current_member_buyers(spark):
+    from vitrine.plans import churn, rfm
+    folder = sf_dir("sf0.001")
+    risk = churn.churn_risk_by_segment(spark, folder)
+    inp = RetailInputs(spark, folder)
+    scored = churn.scored_customers(inp)
+    members = scored.filter(F.col("label").isNull() | (F.col("label") == 0))
+    buyers = members.join(rfm.scores_of(inp).select("id_client"), "id_client").count()
+    assert risk.agg(F.sum("nb_clients")).collect()[0][0] == buyers
+    assert risk.filter((F.col("proba_moyenne") < 0) | (F.col("proba_moyenne") > 1)).count() == 0

@@ -107,3 +107,16 @@ def score_customers(model: ChurnModel, features: DataFrame) -> DataFrame:
         .alias("split"),
         vector_to_array("probability")[1].alias("proba_depart"),
         F.col("prediction").cast("int").alias("prediction"))
+
+
+def churn_risk_by_segment(scored: DataFrame, rfm: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean churn probability and expected departures per (RFM segment,
+    customer country), over scored buyers that are still members (not
+    labeled as gone), for targeting retention."""
+    active = scored.filter(F.col("label").isNull() | (F.col("label") == 0))
+    return (active.join(rfm.select("id_client", "segment"), "id_client")
+            .join(customers.select("id_client", "pays"), "id_client")
+            .groupBy("segment", "pays")
+            .agg(F.count(F.lit(1)).alias("nb_clients"),
+                 F.avg("proba_depart").alias("proba_moyenne"),
+                 F.sum("proba_depart").alias("departs_attendus")))

@@ -171,6 +171,18 @@ def snapshot_metrics(sales_df: DataFrame, snapshot_dates: Sequence[date]) -> Dat
         "frequence", "montant", ref.alias("date_ref"))
 
 
+def rfm_segment_history(sales_df: DataFrame,
+                        snapshot_dates: Sequence[date] | None = None) -> DataFrame:
+    """Every buyer's metrics, total score and segment at each snapshot date,
+    each snapshot scored over its own buyers (sales dated before it)."""
+    dates = sorted(snapshot_dates or quarter_starts())
+    metrics = snapshot_metrics(sales_df, dates)
+    scored = rfm_scores(metrics.drop("date_ref"), snapshot="snapshot")
+    ref = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("snapshot") + 1)
+    return scored.select(ref.alias("date_ref"), "id_client", "recence", "frequence", "montant",
+                         "score_rfm", "segment")
+
+
 def rfm_segment_migration(sales_df: DataFrame,
                           snapshot_dates: Sequence[date] | None = None) -> DataFrame:
     """Per snapshot date and (segment_from, segment_to): customers moving.

@@ -57,6 +57,12 @@ def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return M.rfm_segment_migration(RetailInputs(spark, folder).sales, M.quarter_starts())
 
 
+def rfm_segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's RFM segment at every quarter start, 2020-04-01 to
+    2024-01-01."""
+    return M.rfm_segment_history(RetailInputs(spark, folder).sales, M.quarter_starts())
+
+
 def _bin(r: str, n: str) -> str:
     return f"(CASE WHEN {n} <= 1 THEN 1 ELSE greatest(1, (5 * ({r} - 1) + {n} - 2) // ({n} - 1)) END)"
 
@@ -100,7 +106,7 @@ SELECT c.pays, r.segment, count(*) AS nb_clients, CAST(sum(r.montant) AS DECIMAL
 FROM rfm r JOIN cust c ON r.id_client = c.id_client GROUP BY c.pays, r.segment
 """
 
-RFM_SEGMENT_MIGRATION_SQL = SALES_CTES + f""",
+SNAPSHOT_CTES = SALES_CTES + f""",
 snaps AS (
   SELECT i AS s, CAST(DATE '2020-04-01' + to_months(CAST(3 * i AS INTEGER)) AS DATE) AS d
   FROM range(16) t(i)
@@ -125,7 +131,17 @@ seg AS (
          WHEN total >= 7 THEN 'Potentiel' WHEN total >= 5 THEN 'À risque' ELSE 'Inactif' END AS segment
   FROM sc
 )
+"""
+
+RFM_SEGMENT_MIGRATION_SQL = SNAPSHOT_CTES + """
 SELECT a.d AS date_ref, b.segment AS segment_from, a.segment AS segment_to, count(*) AS nb_clients
 FROM seg a LEFT JOIN seg b ON b.s = a.s - 1 AND b.id_client = a.id_client
 GROUP BY a.d, b.segment, a.segment
 """
+
+RFM_SEGMENT_HISTORY_SQL = SNAPSHOT_CTES + """
+SELECT s.d AS date_ref, s.id_client, CAST(m.recence AS INTEGER) AS recence, m.frequence,
+       CAST(m.montant AS DECIMAL(20,2)) AS montant, CAST(c.total AS INTEGER) AS score_rfm, s.segment
+FROM seg s JOIN m ON m.s = s.s AND m.id_client = s.id_client
+JOIN sc c ON c.s = s.s AND c.id_client = s.id_client
+"""
