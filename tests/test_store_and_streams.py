@@ -135,3 +135,10 @@ def test_saved_weather_files_read_like_the_table(spark, workdir):
     responses = weather_json_scan(spark, workdir)
     monthly = W.monthly_temperature(W.flatten_weather(responses)).collect()
     assert [(r.annee, r.mois, r.temp_mois) for r in monthly] == [(2021, 3, D("12.2"))]
+
+
+def test_full_refresh_without_weather_file_uses_the_fallback(spark, workdir):
+    from tests.fixture import write_fixture
+    folder = write_fixture(spark, workdir + "/tables")
+    scores = refresh.full_refresh(spark, folder)
+    assert scores.count() == 3

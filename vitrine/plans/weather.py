@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import weather as W
 from vitrine.plans.inputs import SALES_CTES, RetailInputs
+from vitrine.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +36,23 @@ def monthly_with_fallback(spark: SparkSession, responses: DataFrame, years=range
         if not monthly.isEmpty():
             return monthly
         log.warning("no usable weather response: using the fallback temperatures")
-    except Exception as exc:  # an unreadable source
-        if "PATH_NOT_FOUND" not in str(exc) and "AnalysisException" not in type(exc).__name__:
-            raise
+    except AnalysisException as exc:  # a missing or unreadable source
         log.warning("weather responses unreadable (%s): using the fallback temperatures", exc)
     return W.fallback_temperature(spark, years)
 
 
+def read_responses(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's saved weather responses, or None when it has none: a
+    missing source is not an error, the fallback table takes over."""
+    try:
+        return read_table(spark, folder, "weather_responses")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            log.warning("no saved weather responses in %s", folder)
+            return None
+        raise
+
+
 def validate_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Shape checks of every saved weather response."""
     return W.validate_weather_responses(responses_of(RetailInputs(spark, folder)))
