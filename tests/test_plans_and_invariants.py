@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
-from tests.test_oracle import JOBS
+from tests.test_reference_sql import JOBS
 from vitrine.plans import dashboard, reports, rfm, weather
 from vitrine.plans.inputs import RetailInputs
 
