@@ -95,32 +95,39 @@ VERSION_STATE = T.StructType([
 ])
 
 
+_CHANGE_COLUMNS = CHANGE_SCHEMA.fieldNames()
+_VERSION_COLUMNS = ["arrival", "valid", "id_client", "date_achat", "canal", "prix_total"]
+
+
 def _version_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Per id_transaction: replace the stored version by the newest arrival
-    and emit the signed sales this changes."""
+    and emit the signed sales this changes. Called once per id and
+    micro-batch, so it reads the few rows by position, without pandas
+    indexing."""
     newest = None
     for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["arrival"].idxmax()]
-            if newest is None or row["arrival"] > newest["arrival"]:
-                newest = row
+        if len(pdf) == 0:
+            continue
+        arrivals = pdf["arrival"].to_numpy()
+        i = int(arrivals.argmax()) if len(arrivals) > 1 else 0
+        if newest is None or arrivals[i] > newest[0]:
+            newest = tuple(pdf[c].iat[i] for c in _VERSION_COLUMNS)
     if newest is None:
         return
     old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["arrival"]:
+    if old is not None and old[0] >= newest[0]:
         return
+    arrival, valid, client, day, canal, amount = newest
+    valid = bool(valid)
+    client = None if pd.isna(client) else int(client)
     out = []
     if old is not None and old[1]:
         out.append((key[0], old[2], old[3], old[4], old[5], -1))
-    valid = bool(newest["valid"])
     if valid:
-        out.append((key[0], int(newest["id_client"]), newest["date_achat"], newest["canal"],
-                    newest["prix_total"], 1))
-    state.update((newest["arrival"], valid,
-                  None if pd.isna(newest["id_client"]) else int(newest["id_client"]),
-                  newest["date_achat"], newest["canal"], newest["prix_total"]))
+        out.append((key[0], client, day, canal, amount, 1))
+    state.update((arrival, valid, client, day, canal, amount))
     if out:
-        yield pd.DataFrame(out, columns=CHANGE_SCHEMA.fieldNames())
+        yield pd.DataFrame.from_records(out, columns=_CHANGE_COLUMNS)
 
 
 def purchase_changes(stream: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
