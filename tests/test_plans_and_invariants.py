@@ -66,3 +66,14 @@ def test_fact_counts_a_two_category_sale_twice(spark):
     assert kpis["nb_transactions"] == per_sale["nb_lignes"]
     assert kpis["nb_lignes"] > per_sale["nb_lignes"]
     assert kpis["ca_total"] > per_sale["ca_total"]
+
+
+def test_last_history_snapshot_equals_the_scores(spark):
+    from datetime import date
+    folder = sf_dir("sf0.01")
+    inp = RetailInputs(spark, folder)
+    assert inp.sales.filter(F.col("date_achat") >= F.lit(date(2024, 1, 1))).count() == 0
+    history = {(r.id_client, r.score_rfm, r.segment) for r in rfm.rfm_segment_history(
+        spark, folder).filter(F.col("date_ref") == F.lit(date(2024, 1, 1))).collect()}
+    scores = {(r.id_client, r.score_rfm, r.segment) for r in rfm.rfm_scores(spark, folder).collect()}
+    assert history == scores
