@@ -142,3 +142,13 @@ def test_full_refresh_without_weather_file_uses_the_fallback(spark, workdir):
     folder = write_fixture(spark, workdir + "/tables")
     scores = refresh.full_refresh(spark, folder)
     assert scores.count() == 3
+
+
+def test_commits_keep_write_order(spark, workdir):
+    store = TableStore(spark, workdir)
+    schema = "x long"
+    for value in range(4):
+        store.write("t", spark.createDataFrame([(value,)], schema), "replace")
+    stamps = [r.committed_ms for r in store.commits("t")]
+    assert stamps == sorted(set(stamps))
+    assert [r.x for r in store.read("t", spark.createDataFrame([], schema).schema).collect()] == [3]
