@@ -74,15 +74,15 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = ACCURACY) -> DataFrame
         "_kf": _order_key("frequence", "_idn", span),
         "_km": _order_key("montant", "_idn", span, scale=2),
     })
-    cuts = keyed.agg(*[F.percentile_approx(k, fractions, accuracy).alias(f"_c{k}")
-                       for k in ("_kr", "_kf", "_km")])
+    # Four cut points per key: one small row, used as literals.
+    cuts = keyed.agg(*[F.percentile_approx(k, fractions, accuracy).alias(k)
+                       for k in ("_kr", "_kf", "_km")]).collect()[0]
 
     def score(key: str) -> F.Column:
-        return F.lit(1) + F.aggregate(F.col(f"_c{key}"), F.lit(0),
-                                      lambda acc, c: acc + F.when(c < F.col(key), 1).otherwise(0))
+        above = [F.when(F.col(key) > F.lit(float(c)), 1).otherwise(0) for c in cuts[key]]
+        return sum(above, F.lit(1))
 
-    # ``cuts`` is a single row.
-    scored = keyed.crossJoin(F.broadcast(cuts)).select(
+    scored = keyed.select(
         "id_client", "recence", "frequence", "montant",
         (F.lit(6) - score("_kr")).cast("int").alias("score_r"),
         score("_kf").cast("int").alias("score_f"),
@@ -107,9 +107,7 @@ def frequent_articles(sales_df: DataFrame, share: float = 0.01) -> DataFrame:
     and task, so the exact count costs no more than a sketch here; the result
     meets any approximation bound.
     """
+    total = sales_df.count()
     counts = sales_df.groupBy("id_article").agg(F.count(F.lit(1)).alias("_n"))
-    total = sales_df.agg(F.count(F.lit(1)).alias("_total"))
-    # ``total`` is a single row.
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("_n") >= F.lit(share) * F.col("_total"))
+    return (counts.filter(F.col("_n") >= F.lit(share * total))
             .select("id_article", F.col("_n").cast("double").alias("nb_ventes_approx")))

@@ -82,9 +82,9 @@ def monthly_temperature(days: DataFrame) -> DataFrame:
 def fallback_temperature(spark: SparkSession, years: Iterable[int] = range(2020, 2024)) -> DataFrame:
     """The fixed monthly temperatures for every month of ``years``."""
     values = F.array(*[F.lit(v) for v in FALLBACK_MONTHLY_TEMPERATURES])
-    months = spark.range(1, 13).select(F.col("id").cast("int").alias("mois"))
     year_rows = spark.createDataFrame([(int(y),) for y in years], "annee int")
-    return year_rows.crossJoin(months).select(
+    months = year_rows.select("annee", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("mois"))
+    return months.select(
         "annee", "mois", F.element_at(values, F.col("mois")).cast("decimal(4,1)").alias("temp_mois"))
 
 

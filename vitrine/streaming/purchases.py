@@ -289,7 +289,7 @@ def read_daily_revenue_cutoff(store: TableStore, days: int = 4) -> DataFrame:
         F.max(F.when(F.col("on_time"), F.struct("recu_le", "date_achat", "prix_total")))
         .alias("_on"),
         F.max(F.when(~F.col("on_time"), F.struct("recu_le", "date_achat"))).alias("_late"))
-    seen = rows.agg(F.max("recu_le").alias("_seen"))
+    seen = rows.agg(F.max("recu_le")).collect()[0][0]
     counted = per_id.filter(F.col("_on").isNotNull()).select(
         F.col("_on.date_achat").alias("date_achat"), F.col("_on.prix_total").alias("prix_total"),
         F.lit(0).alias("late"))
@@ -300,6 +300,7 @@ def read_daily_revenue_cutoff(store: TableStore, days: int = 4) -> DataFrame:
         F.count(F.col("prix_total")).alias("nb_ventes"),
         F.coalesce(F.sum("prix_total"), F.lit(0)).cast("decimal(20,2)").alias("ca_total"),
         F.sum("late").cast("long").alias("nb_tardives"))
-    # ``seen`` is a single row.
-    closed = F.date_add("date_achat", days).cast("timestamp_ntz") <= F.col("_seen")
-    return (days_out.crossJoin(F.broadcast(seen)).filter(closed).drop("_seen"))
+    if seen is None:
+        return days_out.limit(0)
+    closed = F.date_add("date_achat", days).cast("timestamp_ntz") <= F.lit(seen)
+    return days_out.filter(closed)
