@@ -28,9 +28,9 @@ from vitrine.llm.common import join_documents, keyed, read, saved
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-SKETCH_ENTRIES = 32
-ENTRY_SHINGLES = 7
-LEADERS_PER_ROUND = 16
+SKETCH_ENTRIES = 40
+ENTRY_SHINGLES = 8
+LEADERS_PER_ROUND = 64
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCH_ENTRIES), np.uint64) * 2 + 1
 
 
@@ -213,20 +213,22 @@ def _classes(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     leaders = saved(buckets.groupBy("entry").agg(F.min("key").alias("leader"))
                     .withColumn("led_root", F.col("leader")))
     members = buckets.withColumn("root", F.col("key"))
-    links = tested = led = None
+    classes = tested = led = None
     while True:
         pairs = (members.join(leaders, "entry").where("root != led_root")
                  .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
                  .distinct())
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         found = saved(_aligned(pairs, texts))
+        if classes is None:
+            classes = saved(connected(found))
+        elif not found.isEmpty():
+            classes = saved(connected(found.union(classes.toDF("a", "b"))))
         tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        classes = saved(connected(links))
         now_led = leaders.select("entry", F.col("leader").alias("key"))
         led = now_led if led is None else led.union(now_led)
-        members = saved(buckets.join(classes, "key", "left").select(
-            "entry", "key", F.coalesce("root", "key").alias("root")))
+        members = buckets.join(classes, "key", "left").select(
+            "entry", "key", F.coalesce("root", "key").alias("root"))
         leaders = saved(_leaders(members, led))
         if leaders.isEmpty():
             return classes
