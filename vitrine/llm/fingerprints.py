@@ -104,7 +104,7 @@ def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     cuts = sorted(set(rows.approxQuantile("_at", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
     splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_at", outputCol="range", handleInvalid="keep") \
-        .transform(rows).drop("_at")
+        .transform(rows).drop("_at").fillna(float(len(splits)), "range")
     order = F.struct(F.col("doc").isNull().alias("last"), "doc", "key")
     firsts = [(r["range"], r["first"]) for r in  # one row a range
               placed.groupBy("range").agg(F.min(order).alias("first")).orderBy("range").collect()]
@@ -151,11 +151,12 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                              "edited_fingerprint", "near_edited", "near_next"])
 
     rows = keyed(docs, id_col, text_col)
-    doc = rows.schema["doc"].dataType.simpleString()
-    return with_next(rows).mapInPandas(
-        compare, f"doc {doc}, n_chars long, edited_sha256 string, fingerprint string, "
+    # As text, since pandas turns whole numbers with nulls among them into floats.
+    named = with_next(rows).withColumn("doc", F.col("doc").cast("string"))
+    return named.mapInPandas(
+        compare, "doc string, n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double"
-    ).withColumnRenamed("doc", id_col)
+    ).withColumn("doc", F.col("doc").cast(rows.schema["doc"].dataType)).withColumnRenamed("doc", id_col)
 
 
 def document_fingerprints(spark, folder: str) -> DataFrame:

@@ -28,8 +28,8 @@ from vitrine.llm.common import join_documents, keyed, read, saved
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-SKETCH_ENTRIES = 40
-ENTRY_SHINGLES = 8
+SKETCH_ENTRIES = 48
+ENTRY_SHINGLES = 7
 LEADERS_PER_ROUND = 64
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCH_ENTRIES), np.uint64) * 2 + 1
 

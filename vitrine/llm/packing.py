@@ -170,9 +170,9 @@ def tokenised_pieces(rows: DataFrame, ranks_path: str, capacity: int = CAPACITY)
             found.insert(0, "doc", batch["doc"].to_numpy()[found.pop("row")])
             yield found
 
-    doc = rows.schema["doc"].dataType.simpleString()
-    return rows.select("doc", "text").mapInPandas(
-        cut, f"doc {doc}, piece int, start long, length long, ids_crc32 long")
+    # Ids as text: pandas turns whole numbers with nulls among them into floats.
+    return rows.select(F.col("doc").cast("string"), "text").mapInPandas(
+        cut, "doc string, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
@@ -199,7 +199,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
     ranked = ranked.select(*pieces.columns, "position")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     packed = ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
-    return packed.withColumnRenamed("doc", id_col)
+    return packed.withColumn("doc", F.col("doc").cast(docs.schema[id_col].dataType)) \
+        .withColumnRenamed("doc", id_col)
 
 
 def packed_documents(spark, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
