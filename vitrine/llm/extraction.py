@@ -209,8 +209,10 @@ def layouts(texts: Sequence[str], seed: int = 0) -> Iterator[tuple[list, np.ndar
         lines = [f"{mark}{html.escape(line)}" for line in text.split("\n") if line.strip()]
         if not lines:
             continue
-        body = [f"<h1>{lines[0]}</h1>" if rng.random() < 0.5 else f"<p>{lines[0]}</p>"]
-        for line in lines[1:]:
+        # A title, made of the first words, and then the lines.
+        title = " ".join(lines[0].split()[:rng.randint(1, 12)])
+        body = [f"<h1>{title}</h1>"] * (rng.random() < 0.7)
+        for line in lines:
             kind = rng.choice(["<p>{}</p>"] * 6 + ["<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>",
                                                   "<blockquote>{}</blockquote>"])
             body.append(kind.format(line))
