@@ -9,7 +9,9 @@ import io
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import sf_dir
 from vitrine import schemas
@@ -189,3 +191,23 @@ def test_csv_scan_by_table_name_applies_defaults(spark, workdir):
     row = csv_scan(spark, path, "purchases").collect()[0]
     assert (row.id_transaction, row.canal, row.prix_total) == (1, "online", D("10.00"))
     assert row.recu_le is None
+
+
+def test_a_field_may_be_very_long():
+    header, records = split_csv_text('a,b\n1,"' + "x" * 1_000_000 + '"\n')
+    assert header == ["a", "b"] and [len(f) for f in next(records)] == [1, 1_000_000]
+
+
+def test_files_with_other_column_orders_are_refused(spark, workdir):
+    for name, text in (("1.csv", "a,b\n1,2\n"), ("2.csv", "b,a\n2,1\n")):
+        with open(f"{workdir}/{name}", "w") as out:
+            out.write(text)
+    with pytest.raises(Exception, match="header"):
+        csv_scan(spark, workdir, T.StructType.fromDDL("a int, b int")).collect()
+
+
+def test_a_renamed_column_is_reported(spark, workdir):
+    read_table(spark, sf_dir("sf0.001"), "product_groups").withColumnRenamed("nom_group", "nom") \
+        .write.parquet(f"{workdir}/product_groups.parquet")
+    with pytest.raises(ValueError, match="nom_group"):
+        read_table(spark, workdir, "product_groups")

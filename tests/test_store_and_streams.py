@@ -152,3 +152,15 @@ def test_commits_keep_write_order(spark, workdir):
     stamps = [r.committed_ms for r in store.commits("t")]
     assert stamps == sorted(set(stamps))
     assert [r.x for r in store.read("t", spark.createDataFrame([], schema).schema).collect()] == [3]
+
+
+def test_a_second_stream_into_a_store_keeps_its_rows(spark, workdir):
+    store = TableStore(spark, f"{workdir}/store")
+    feed = read_table(spark, sf_dir("sf0.001"), "purchases").orderBy("id_transaction").limit(40)
+    halves = [feed.limit(20), feed.exceptAll(feed.limit(20))]
+    for number, half in enumerate(halves):
+        half.write.parquet(f"{workdir}/{number}")
+        stream = spark.readStream.schema(schemas.PURCHASES).parquet(f"{workdir}/{number}")
+        for _ in range(2):  # the second start finds nothing new
+            P.ingest_purchases(stream, store, f"{workdir}/checkpoint-{number}").awaitTermination()
+    assert P.read_current_purchases(store).count() == feed.select("id_transaction").distinct().count()

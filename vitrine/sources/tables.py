@@ -25,7 +25,11 @@ def read_table(spark: SparkSession, folder: str, table: str,
     The projection reaches the Parquet scan, so only those columns are read.
     """
     schema = schemas.ALL_TABLES[table]
-    df = spark.read.schema(schema).parquet(table_path(folder, table))
+    path = table_path(folder, table)
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    df = spark.read.schema(schema).parquet(path)
     if columns is not None:
         df = df.select(*columns)
     return df

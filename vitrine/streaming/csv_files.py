@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine import schemas
 from vitrine.operators import loading as L
 from vitrine.sources.csv import parse_records
-from vitrine.sources.store import TableStore
+from vitrine.sources.store import TableStore, batch_key
 
 OUTCOMES = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -62,7 +62,7 @@ def ingest_files(stream: DataFrame, store: TableStore, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Validate and load each micro-batch of new files."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
+        key = batch_key(batch, batch_id)
         if store.has_key("file_outcomes", key):
             return
         files = batch.persist()

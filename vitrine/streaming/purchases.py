@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vitrine import schemas
 from vitrine.operators.sales import current_purchases
-from vitrine.sources.store import TableStore
+from vitrine.sources.store import TableStore, batch_key
 
 CURRENT = "current_purchases"
 
@@ -68,7 +68,7 @@ def ingest_purchases(stream: DataFrame, store: TableStore, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Keep the store's current purchases up to date from the feed."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.write(CURRENT, current_purchases(batch), "append", key=f"batch-{batch_id}")
+        store.write(CURRENT, current_purchases(batch), "append", key=batch_key(batch, batch_id))
     return _start(stream, merge, checkpoint, "ingest_purchases", available_now)
 
 
@@ -159,7 +159,7 @@ def daily_channel_revenue(changes: DataFrame, store: TableStore, checkpoint: str
         deltas = batch.groupBy("date_achat", "canal").agg(
             F.sum("sign").alias("d_nb"),
             F.sum(F.col("prix_total") * F.col("sign")).cast("decimal(20,2)").alias("d_ca"))
-        store.write("daily_channel_deltas", deltas, "append", key=f"batch-{batch_id}")
+        store.write("daily_channel_deltas", deltas, "append", key=batch_key(batch, batch_id))
     return _start(changes, write, checkpoint, "daily_channel_revenue", available_now)
 
 
@@ -196,7 +196,7 @@ def customer_metrics(changes: DataFrame, store: TableStore, checkpoint: str,
         deltas = batch.groupBy("id_client", "date_achat").agg(
             F.sum("sign").alias("d_nb"),
             F.sum(F.col("prix_total") * F.col("sign")).cast("decimal(20,2)").alias("d_amount"))
-        store.write("customer_deltas", deltas, "append", key=f"batch-{batch_id}")
+        store.write("customer_deltas", deltas, "append", key=batch_key(batch, batch_id))
     return _start(changes, write, checkpoint, "customer_metrics", available_now)
 
 
@@ -235,7 +235,7 @@ def arrival_monitor(stream: DataFrame, store: TableStore, checkpoint: str,
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
             F.coalesce(F.sum("prix_total"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
-        store.write("hourly_parts", parts, "append", key=f"batch-{batch_id}")
+        store.write("hourly_parts", parts, "append", key=batch_key(batch, batch_id))
     return _start(stream, write, checkpoint, "arrival_monitor", available_now)
 
 
@@ -276,7 +276,7 @@ def daily_revenue_cutoff(stream: DataFrame, customers: DataFrame, articles: Data
         newest = rows.groupBy("id_transaction", "on_time").agg(
             F.max(F.struct("recu_le", "date_achat", "prix_total")).alias("_r")).select(
             "id_transaction", "on_time", "_r.*")
-        store.write("cutoff_rows", newest, "append", key=f"batch-{batch_id}")
+        store.write("cutoff_rows", newest, "append", key=batch_key(batch, batch_id))
     return _start(stream, write, checkpoint, "daily_revenue_cutoff", available_now)
 
 
