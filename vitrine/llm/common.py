@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_dir
+from vitrine.session import checkpoint_dir, scratch_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,3 +39,14 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written as a table under the shared checkpoint folder and read back.
+
+    Like ``saved``, but Spark knows the table's size: small ones are read by few
+    tasks and can be broadcast. The table stays in that folder.
+    """
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,8 +4,9 @@ A text is the sequence of its five-word shingles, each labelled with how often
 it has occurred so far. For each of several hash functions, the sketch takes
 the few shingles with the smallest hashes and keeps them in the order of the
 text. Two texts agree in such an entry the more often, the fewer edits lie
-between them. Texts that agree in an entry share a bucket and are candidates;
-a banded alignment of their shingles decides.
+between them. Texts that agree in an entry share a bucket and are candidates.
+Counts of their shingles in a few bins rule most unlike pairs out for certain; a
+banded alignment of the shingles decides on the rest.
 
 No bucket is expanded into all its pairs. In each round a bucket names a few
 leaders, who are aligned with its members of other classes. Classes are then
@@ -22,15 +23,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, LongType
 
-from vitrine.llm.common import join_documents, keyed, read, saved
+from vitrine.llm.common import join_documents, keyed, read, stored
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 SKETCH_ENTRIES = 48
 ENTRY_SHINGLES = 7
-LEADERS_PER_ROUND = 64
+BINS = 256
+LEADERS = 64  # a bucket, in the second round; each later one has eight times as many
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCH_ENTRIES), np.uint64) * 2 + 1
 
 
@@ -82,6 +84,12 @@ def order_minhash(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def binned(hashes: np.ndarray) -> bytes:
+    """How many shingles fall in each of BINS bins, 255 standing for more."""
+    counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Aligned shingles as a share of all: common / (len(a) + len(b) - common).
 
@@ -131,8 +139,17 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [order_minhash(shingles(t)).view(np.int64) for t in batch["text"]]
-        yield pd.DataFrame({"key": batch["key"], "sketch": found})
+        found = [shingles(t) for t in batch["text"]]
+        yield pd.DataFrame({"key": batch["key"], "size": [len(x) for x in found],
+                            "bins": [binned(x) for x in found],
+                            "sketch": [order_minhash(x).view(np.int64) for x in found]})
+
+
+@F.pandas_udf(LongType())
+def _least_difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    """At least so many shingles are in one text only: the bins' differences."""
+    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BINS) for s in (a, b))
+    return pd.Series((np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64))
 
 
 @F.pandas_udf(BooleanType())
@@ -152,15 +169,15 @@ def connected(links: DataFrame) -> DataFrame:
     ``links`` holds pairs ``a``, ``b``. Each pass links the neighbours of a node to
     the smallest of them, which halves long chains, until nothing changes.
     """
-    edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a != b").distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
         moved = (both.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(least.select("a", F.col("least").alias("b"))))
-        edges = saved(moved.where("a != b").select(F.greatest("a", "b").alias("a"),
+        edges = stored(moved.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                    F.least("a", "b").alias("b")).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
@@ -169,19 +186,21 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _buckets(rows: DataFrame) -> DataFrame:
-    """``entry`` and ``key`` of the sketch entries that several texts share."""
-    sketches = saved(rows.where("text != ''").select("key", "text").mapInPandas(
-        _sketches, "key long, sketch array<long>"))
-    entries = sketches.select("key", F.explode("sketch").alias("entry"))
-    shared = saved(entries.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+    """``entry``, ``key``, ``size`` and ``bins`` of texts that share a sketch entry."""
+    sketches = stored(rows.where("text != ''").select("key", "text").mapInPandas(
+        _sketches, "key long, size long, bins binary, sketch array<long>")
+        .dropDuplicates(["key"]))
+    entries = sketches.select("key", F.explode(F.array_distinct("sketch")).alias("entry"))
+    shared = stored(entries.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b"))
                    .where("a != b").select("entry"))
-    return saved(entries.join(shared, "entry", "left_semi").distinct())
+    members = stored(entries.join(shared, "entry", "left_semi"))
+    return stored(members.join(sketches.select("key", "size", "bins"), "key"))
 
 
 def _texts(rows: DataFrame, firsts: DataFrame, keys: DataFrame) -> DataFrame:
     """``key`` and ``text`` of each of ``keys``, taken from one of its documents."""
     chosen = firsts.join(keys, "key", "left_semi")
-    return saved(join_documents(rows, chosen).select("key", "text")
+    return stored(join_documents(rows, chosen).select("key", "text")
                  .dropDuplicates(["key"]))
 
 
@@ -192,46 +211,60 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(_similar("text_a", "text_b")).select("a", "b"))
 
 
-def _leaders(buckets: DataFrame, led: DataFrame) -> DataFrame:
-    """``entry``, ``leader`` and its ``led_root``: up to LEADERS_PER_ROUND members
-    a bucket that haven't led yet and aren't in the bucket's largest class."""
-    largest = saved(buckets.groupBy("entry", "root").count().groupBy("entry")
+def _candidates(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a leader and a member of its bucket in another class,
+    without those whose sizes or bins already show that they aren't similar."""
+    led = leaders.withColumnsRenamed({"key": "leader", "root": "led_root", "size": "led_size",
+                                      "bins": "led_bins"})
+    small, large = F.least("size", "led_size"), F.greatest("size", "led_size")
+    most = (small + large) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (members.join(led, "entry").where("root != led_root")
+            .where(small >= large * SIMILARITY - 1e-6)
+            .where(_least_difference("bins", "led_bins") <= most)
+            .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
+            .distinct())
+
+
+def _leaders(buckets: DataFrame, led: DataFrame, number: int) -> DataFrame:
+    """Up to ``number`` members a bucket that haven't led yet and aren't in the
+    bucket's largest class."""
+    largest = stored(buckets.groupBy("entry", "root").count().groupBy("entry")
                     .agg(F.max(F.struct("count", "root")).alias("largest"),
                          F.count("*").alias("classes"))
                     .where("classes > 1").select("entry", F.col("largest.root").alias("largest")))
     order = Window.partitionBy("entry").orderBy("key")
     return (buckets.join(largest, "entry").where("root != largest")
             .join(led, ["entry", "key"], "left_anti")
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LEADERS_PER_ROUND)
-            .select("entry", F.col("key").alias("leader"), F.col("root").alias("led_root")))
+            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= number)
+            .select(buckets.columns))
 
 
 def _classes(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """``key`` and ``root`` of the texts that have near duplicates."""
     buckets = _buckets(rows)
     texts = _texts(rows, firsts, buckets.select("key").distinct())
-    leaders = saved(buckets.groupBy("entry").agg(F.min("key").alias("leader"))
-                    .withColumn("led_root", F.col("leader")))
     members = buckets.withColumn("root", F.col("key"))
+    first = buckets.groupBy("entry").agg(F.min("key").alias("key"))
+    leaders = stored(members.join(first, ["entry", "key"], "left_semi"))
     classes = tested = led = None
+    number = LEADERS
     while True:
-        pairs = (members.join(leaders, "entry").where("root != led_root")
-                 .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-                 .distinct())
-        pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        found = saved(_aligned(pairs, texts))
+        pairs = _candidates(members, leaders)
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        found = stored(_aligned(pairs, texts))
         if classes is None:
-            classes = saved(connected(found))
+            classes = stored(connected(found))
         elif not found.isEmpty():
-            classes = saved(connected(found.union(classes.toDF("a", "b"))))
+            classes = stored(connected(found.union(classes.toDF("a", "b"))))
         tested = pairs if tested is None else tested.union(pairs)
-        now_led = leaders.select("entry", F.col("leader").alias("key"))
+        now_led = leaders.select("entry", "key")
         led = now_led if led is None else led.union(now_led)
-        members = buckets.join(classes, "key", "left").select(
-            "entry", "key", F.coalesce("root", "key").alias("root"))
-        leaders = saved(_leaders(members, led))
+        members = (buckets.join(classes, "key", "left")
+                   .withColumn("root", F.coalesce("root", "key")).select(members.columns))
+        leaders = stored(_leaders(members, led, number))
         if leaders.isEmpty():
             return classes
+        number *= 8
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,12 +278,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     as equal if their 64-bit hashes are.
     """
     rows = keyed(docs, id_col, text_col)
-    firsts = saved(rows.groupBy("key").agg(F.min("doc").alias("doc")))
+    firsts = stored(rows.groupBy("key").agg(F.min("doc").alias("doc")))
     classes = _classes(rows, firsts)
-    rooted = saved(firsts.join(classes, "key", "left")
+    rooted = stored(firsts.join(classes, "key", "left")
                    .select("key", "doc", F.coalesce("root", "key").alias("root")))
-    ids = saved(rooted.groupBy("root").agg(F.min("doc").alias("class_id")))
-    named = saved(rooted.join(ids, "root").select("key", "class_id"))
+    ids = stored(rooted.groupBy("root").agg(F.min("doc").alias("class_id")))
+    named = stored(rooted.join(ids, "root").select("key", "class_id"))
     return rows.select("doc", "key").join(named, "key").select("doc", "key", "class_id")
 
 
