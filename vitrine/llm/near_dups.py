@@ -90,6 +90,13 @@ def binned(hashes: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def _mask(places: list[int], length: int) -> int:
+    """A number whose bits are set at ``places``."""
+    bits = np.zeros(length, np.uint8)
+    bits[places] = 1
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Aligned shingles as a share of all: common / (len(a) + len(b) - common).
 
@@ -114,6 +121,8 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     places: dict[int, list[int]] = {}
     for j, x in enumerate(b.tolist()):
         places.setdefault(x, []).append(j)
+    # Looking up each place of a frequent shingle would take quadratic time.
+    frequent = {x: _mask(at, m) for x, at in places.items() if len(at) > m ** 0.5}
     # A zero bit marks a column where the common subsequence grows. Columns
     # that the band has left are settled, so they are counted and dropped.
     row, low, width, common = (1 << min(m, band + 1)) - 1, 0, min(m, band + 1), 0
@@ -126,8 +135,8 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
             drop = i - band - low
             common += drop - (row & ((1 << drop) - 1)).bit_count()
             row, low, width = row >> drop, low + drop, width - drop
-        hits = 0
-        for j in places.get(x, ()):
+        hits = (frequent[x] >> low) & ((1 << width) - 1) if x in frequent else 0
+        for j in () if x in frequent else places.get(x, ()):
             if abs(i - j) <= band:
                 hits |= 1 << (j - low)
         if hits:
