@@ -111,12 +111,13 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
         return 0.0
     if n == m and (a == b).all():
         return 1.0
-    _, in_a, in_b = np.intersect1d(a, b, return_indices=True)
-    if len(np.unique(a)) == n and len(np.unique(b)) == m:
-        if len(in_a) * (1 + least) < least * (n + m) - 1e-9:
-            return 0.0
-        if (np.diff(in_b[np.argsort(in_a)]) > 0).all():  # nothing has moved
-            return len(in_a) / (n + m - len(in_a))
+    # Shingles labelled by occurrence: no alignment has more in common than these.
+    _, in_a, in_b = np.intersect1d(_labelled(a), _labelled(b), assume_unique=True,
+                                   return_indices=True)
+    if len(in_a) * (1 + least) < least * (n + m) - 1e-9:
+        return 0.0
+    if (np.diff(in_b[np.argsort(in_a)]) > 0).all():  # nothing has moved
+        return len(in_a) / (n + m - len(in_a))
     band = int((n + m) * (1 - least) / (1 + least)) + 1
     places: dict[int, list[int]] = {}
     for j, x in enumerate(b.tolist()):
@@ -163,12 +164,8 @@ def _least_difference(a: pd.Series, b: pd.Series) -> pd.Series:
 
 @F.pandas_udf(BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
-    last, first = None, None
-    out = []
-    for x, y in zip(a, b, strict=True):
-        if x != last:
-            last, first = x, shingles(x)
-        out.append(similarity(first, shingles(y)) >= SIMILARITY)
+    found = {text: shingles(text) for text in {*a, *b}}
+    out = [similarity(found[x], found[y]) >= SIMILARITY for x, y in zip(a, b, strict=True)]
     return pd.Series(out, dtype=bool)
 
 
