@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 SKETCH_ENTRIES = 48
 ENTRY_SHINGLES = 7
 BINS = 256
-LEADERS = 64  # a bucket, in the second round; each later one has eight times as many
+LEADERS = 512  # a bucket, in the second round; each later one has eight times as many
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCH_ENTRIES), np.uint64) * 2 + 1
 
 
