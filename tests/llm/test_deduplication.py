@@ -115,3 +115,12 @@ def test_near_duplicates_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 6, 9, None]
     assert near_dups.drop_near_duplicates(rows(spark, [])).count() == 0
+
+
+def test_unrelated_texts_stay_under_null_and_repeated_ids(spark):
+    texts = [(None, "red apples"), (None, "red  apples"), (None, "green pears"), (None, None),
+             (4, "blue plums"), (4, "white grapes"), (4, "white grapes"), (6, "white  grapes")]
+    kept = near_dups.drop_near_duplicates(rows(spark, texts)).collect()
+    found = sorted((" ".join((r.text or "").split()), r.doc_id) for r in kept)
+    assert found == [("", None), ("blue plums", 4), ("green pears", None), ("red apples", None),
+                     ("white grapes", 4)]

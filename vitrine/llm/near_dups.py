@@ -274,8 +274,9 @@ def _classes(rows: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc``, ``key`` and ``class_id`` of every row: the smallest id among all
-    documents that are linked to it by a chain of near duplicates.
+    """``doc``, ``key``, ``root`` and ``class_id`` of every row. ``root`` is the key
+    that names the class of all documents linked by a chain of near duplicates;
+    ``class_id`` is their smallest id, which other classes share if ids repeat.
 
     Near duplicates have at least 0.8 of their five-word shingles in common, in
     the same order. Texts of fewer words match if all their words do. Null and
@@ -289,8 +290,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = stored(firsts.join(classes, "key", "left")
                    .select("key", "doc", F.coalesce("root", "key").alias("root")))
     ids = stored(rooted.groupBy("root").agg(F.min("doc").alias("class_id")))
-    named = stored(rooted.join(ids, "root").select("key", "class_id"))
-    return rows.select("doc", "key").join(named, "key").select("doc", "key", "class_id")
+    named = stored(rooted.join(ids, "root").select("key", "root", "class_id"))
+    return rows.select("doc", "key").join(named, "key").select("doc", "key", "root", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
@@ -299,7 +300,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     with the smallest id (null only if there is no other), once if repeated."""
     rows = keyed(docs, id_col, text_col)
     kept = (near_duplicates(docs, id_col, text_col).where(F.col("doc").eqNullSafe(F.col("class_id")))
-            .groupBy("class_id").agg(F.min("key").alias("key")).withColumnRenamed("class_id", "doc"))
+            .groupBy("root").agg(F.min("class_id").alias("doc"), F.min("key").alias("key")).drop("root"))
     nth = F.row_number().over(Window.partitionBy("key", "doc").orderBy("key"))
     return (join_documents(rows, kept)
             .withColumn("nth", nth).where("nth = 1").select("row.*"))
