@@ -1,8 +1,10 @@
 """The alignment of near duplicates against a plain dynamic program."""
 
+import random
+
 import numpy as np
 
-from vitrine.llm.near_dups import SIMILARITY, binned, similarity
+from vitrine.llm.near_dups import SIMILARITY, binned, shingles, similarity, sketch
 
 
 def plain_similarity(a, b):
@@ -41,3 +43,24 @@ def test_bins_never_rule_out_similar_texts():
         if plain_similarity(a.tolist(), b.tolist()) >= SIMILARITY:
             most = (len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
             assert abs(x - y).sum() <= most
+
+
+def test_similar_short_texts_share_an_entry():
+    rng = random.Random(6)
+    texts = []
+    for length in range(5, 21):
+        for vocabulary in (2, 4, 1000):
+            words = [f"w{rng.randrange(vocabulary)}" for _ in range(length)]
+            if vocabulary == 4:
+                words = (words[:4] * 5)[:length]  # a phrase said again and again
+            texts += [words, words[1:], words[:-1], words[2:], words[1:-1], ["new", *words],
+                      [*words, "new"], ["new", *words[1:]], ["new", *words[:-1]]]
+    found = [shingles(" ".join(words)) for words in texts if 5 <= len(words) <= 20]
+    entries = [set(sketch(x).tolist()) for x in found]
+    similar = 0
+    for i, a in enumerate(found):
+        for j in range(i):
+            if plain_similarity(a.tolist(), found[j].tolist()) >= SIMILARITY:
+                similar += 1
+                assert entries[i] & entries[j]
+    assert similar > 500

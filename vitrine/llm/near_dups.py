@@ -5,6 +5,8 @@ it has occurred so far. For each of several hash functions, the sketch takes
 the few shingles with the smallest hashes and keeps them in the order of the
 text. Two texts agree in such an entry the more often, the fewer edits lie
 between them. Texts that agree in an entry share a bucket and are candidates.
+Short texts have too few shingles in common for that, so their entries take fewer
+and disregard the order.
 Counts of their shingles in a few bins rule most unlike pairs out for certain; a
 banded alignment of the shingles decides on the rest.
 
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 SKETCH_ENTRIES = 48
 ENTRY_SHINGLES = 7
+SHORT_SHINGLES = 32  # texts of up to so many shingles are short
+SHORT_ENTRY_SHINGLES = 4  # similar texts of fewer shingles have all in common
 BINS = 256
 LEADERS = 512  # a bucket, in the second round; each later one has eight times as many
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCH_ENTRIES), np.uint64) * 2 + 1
@@ -66,11 +70,12 @@ def _labelled(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def order_minhash(hashes: np.ndarray) -> np.ndarray:
-    """One number per hash function: its smallest shingles, in text order."""
+def order_minhash(hashes: np.ndarray, most: int = ENTRY_SHINGLES, ordered: bool = True) -> np.ndarray:
+    """One number per hash function: its ``most`` smallest shingles, in text order
+    or, if not ``ordered``, as a set."""
     labelled = _labelled(hashes)
-    size = min(ENTRY_SHINGLES, len(labelled))
-    out = np.arange(SKETCH_ENTRIES, dtype=np.uint64)
+    size = min(most, len(labelled))
+    out = np.arange(SKETCH_ENTRIES, dtype=np.uint64) + np.uint64(0 if ordered else SKETCH_ENTRIES)
     at_once = max(1, 2_000_000 // max(1, len(labelled)))  # bounds the memory of long texts
     for i in range(0, SKETCH_ENTRIES if size else 0, at_once):
         some = slice(i, i + at_once)
@@ -78,12 +83,28 @@ def order_minhash(hashes: np.ndarray) -> np.ndarray:
         mixed ^= mixed >> np.uint64(32)
         mixed *= _MULTIPLIERS[1, some, None]
         smallest = np.sort(np.argpartition(mixed, size - 1, axis=1)[:, :size], axis=1)
-        for column in labelled[smallest].T:
+        taken = labelled[smallest] if ordered else np.sort(labelled[smallest], axis=1)
+        for column in taken.T:
             out[some] = (out[some] ^ column) * np.uint64(0x9E3779B97F4A7C15)
             out[some] ^= out[some] >> np.uint64(31)
     return out
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """The entries by which a text finds its near duplicates.
+
+    Two short texts meet in entries for short texts. A text that is similar to a
+    longer one has at least ``SIMILARITY`` times as many shingles, so only from
+    there on does a text need the other entries.
+    """
+    parts = []
+    if len(hashes) <= SHORT_SHINGLES:
+        parts.append(order_minhash(hashes, SHORT_ENTRY_SHINGLES, ordered=False))
+    if len(hashes) >= int(SHORT_SHINGLES * SIMILARITY):
+        parts.append(order_minhash(hashes))
+    return np.concatenate(parts)
+
+
 def binned(hashes: np.ndarray) -> bytes:
     """How many shingles fall in each of BINS bins, 255 standing for more."""
     counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=BINS)
@@ -152,7 +173,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({"key": batch["key"], "size": [len(x) for x in found],
                             "bins": [binned(x) for x in found],
-                            "sketch": [order_minhash(x).view(np.int64) for x in found]})
+                            "sketch": [sketch(x).view(np.int64) for x in found]})
 
 
 @F.pandas_udf(LongType())
