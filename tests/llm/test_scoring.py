@@ -72,3 +72,15 @@ def test_extraction_of_unseen_layouts(spark):
     got = [r.text for r in extraction.extract_text(rows, model).collect()]
     assert got[0] == "Some head&line\nFirst sentence of the text.\nSecond one here, too."
     assert got[1:3] == ["", ""]
+
+
+def test_blocks_after_an_open_head_or_an_empty_svg():
+    head = ("<head lang=en><meta charset=utf-8><title>a <b> title</title><!-- <p>no</p> -->"
+            "<script>x('<p>no</p><body>')</script><link rel=icon href=/i>")
+    for start in (head, head + "</head>", head + "<body>", head + "</head><body>", "<head><title>t<body>",
+                  "<head><style>p {}</head><body>"):
+        found = extraction.blocks(f"<html>{start}<p>First.<svg class='i' viewBox=\"0 0 1 1\"/> Second.<p>Third.")
+        assert [words for _, words in found] == ["First. Second.", "Third."], start
+    assert [words for _, words in extraction.blocks(head + "Bare <i>text</i>.")] == ["Bare text."]
+    page = "<header>Top</header><p>One <svg><path d='M0'/><text>no</text></svg>two."
+    assert [words for _, words in extraction.blocks(page)] == ["Top", "One two."]

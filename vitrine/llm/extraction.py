@@ -29,8 +29,18 @@ from vitrine.llm.common import read
 TRAINING_PAGES = 600
 PATH_WIDTH, WORD_WIDTH, HIDDEN = 96, 16, 24
 _WIDTH = PATH_WIDTH + WORD_WIDTH + 4
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
+# A head ends at its end tag, which may be left out. It then ends at the first text
+# or tag that can't stand in a head.
+_HEAD_PARTS = "|".join([
+    r"\s+", r"<!--.*?(?:-->|\Z)", r"<title\b(?:(?:[^<]|<(?!/?(?:title|head|body)\b))*+</title\s*>|[^<]*+)",
+    *(rf"<{tag}\b.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style", "noscript", "template")),
+    rf"</?(?:head|meta|link|base)(?=[\s/>]){_ATTRIBUTES}>"])
+_HEAD = (r"<head(?=[\s/>])[^>]*>(?:[^<]*+(?:<(?!body\b|/?head[\s/>])[^<]*+)*+</head\s*>"
+         rf"|(?:{_HEAD_PARTS})*+)")
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea)\b.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{_HEAD}|<svg\b{_ATTRIBUTES}/>"
+    r"|<(script|style|noscript|template|svg|select|textarea)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
