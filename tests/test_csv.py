@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 from datetime import datetime
 from decimal import Decimal as D
 
@@ -17,7 +18,8 @@ from tests.conftest import sf_dir
 from vitrine import schemas
 from vitrine.operators import loading as L
 from vitrine.plans import loading
-from vitrine.sources.csv import csv_scan, csv_sink, parse_csv_files, parse_records, split_csv_text
+from vitrine.sources.csv import (csv_lines, csv_scan, csv_sink, parse_csv_files, parse_lines, parse_records,
+                                 split_csv_text)
 from vitrine.sources.store import TableStore
 from vitrine.sources.tables import read_table
 
@@ -211,3 +213,23 @@ def test_a_renamed_column_is_reported(spark, workdir):
         .write.parquet(f"{workdir}/product_groups.parquet")
     with pytest.raises(ValueError, match="nom_group"):
         read_table(spark, workdir, "product_groups")
+
+
+def test_large_files_are_split_among_tasks(spark, workdir):
+    """Splits of 400 bytes stand for those of large files."""
+    plain = "\ufeffa,b,c\r\n" + "".join(f'{i},"x ""{i}"", y",\r\n' + "\n" * (i % 7 == 0) for i in range(90))
+    broken = "a,b\n" + "".join(f'{i},"one\n\ntwo, {"long " * 9}\n{i}",3\n' for i in range(40)) + "last"
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    try:
+        for name, text in (("plain", plain), ("broken", broken)):
+            path = os.path.join(workdir, f"{name}.csv")
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write(text)
+            lines = csv_lines(spark, path, "customers")
+            assert lines.select("block").distinct().count() > 4
+            columns = ["record_no", "n_fields", "header", "fields"]
+            expected = parse_records(files_df(spark, [("customers", text)])).select(columns).collect()
+            assert parse_lines(lines).select(columns).orderBy("record_no").collect() == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
