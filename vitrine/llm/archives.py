@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from vitrine.llm.common import saved
+from vitrine.session import saved
 
 REVISIT_BYTES = 100
 _END = b"\r\n\r\n"

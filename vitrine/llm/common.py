@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_dir, scratch_dir
-
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a data folder, with whatever columns it has."""
@@ -29,24 +27,3 @@ def join_documents(rows: DataFrame, found: DataFrame, how: str = "inner") -> Dat
     found = found.withColumnsRenamed({"doc": "_doc", "key": "_key"})
     same = (F.col("key") == F.col("_key")) & F.col("doc").eqNullSafe(F.col("_doc"))
     return rows.join(found, same, how).drop("_doc", "_key")
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read back.
-
-    Besides cutting the lineage, this lets adaptive execution split a heavy
-    key of a later join: it can't where one side is still being aggregated.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """The rows written as a table under the shared checkpoint folder and read back.
-
-    Like ``saved``, but Spark knows the table's size: small ones are read by few
-    tasks and can be broadcast. The table stays in that folder.
-    """
-    path = scratch_dir(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import join_documents, keyed, read, saved
+from vitrine.llm.common import join_documents, keyed, read
+from vitrine.session import saved
 
 MIN_WORDS = 50
 

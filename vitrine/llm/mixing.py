@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import join_documents, keyed, read, saved
+from vitrine.llm.common import join_documents, keyed, read
 from vitrine.operators.ranking import with_positions
+from vitrine.session import saved
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from vitrine.llm.common import join_documents, keyed, read, stored
+from vitrine.llm.common import join_documents, keyed, read
+from vitrine.session import stored
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5

@@ -24,9 +24,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import keyed, read, saved
+from vitrine.llm.common import keyed, read
 from vitrine.llm.tokens import encoder, token_ids
 from vitrine.operators.ranking import with_positions
+from vitrine.session import saved
 
 CAPACITY = 2048
 GROUPS = 48

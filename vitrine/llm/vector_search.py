@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import read, saved
+from vitrine.llm.common import read
+from vitrine.session import saved
 
 TOP = 10
 VECTORS_PER_BLOCK = 4096
