@@ -55,13 +55,13 @@ def test_runs(words, limits):
 def test_collapsing(spark):
     loop = "the cat sat " * 10
     long = " ".join(str(i) for i in range(30_000))
-    rows = [(1, f"so\t{loop}down"), (2, None), (3, ""), (4, " \n "), (5, long), (5, long), (6, "a b " * 23),
-            (7, "a b " * 24), (None, "x " * 50_000)]
+    rows = [(1, f"so\t{loop}down"), (2, None), (3, ""), (4, " \n "), (5, long), (5, long), (6, "a\u00a0b " * 23),
+            (7, "a\u00a0b " * 24), (None, "x " * 50_000)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, runs int")
     got = sorted(((r.doc_id or 0, [tuple(x) for x in r.runs], r.collapsed) for r in P.collapse_runs(docs).collect()))
     assert got == sorted([
         (1, [(1, 30, 3)], "so the cat sat down"), (2, [], ""), (3, [], ""), (4, [], ""), (5, [], long), (5, [], long),
-        (6, [], " ".join(["a b"] * 23)), (7, [(0, 24, 2)], "a b"), (0, [(0, 50_000, 1)], "x")])
+        (6, [], " ".join(["a\u00a0b"] * 23)), (7, [(0, 24, 1)], "a\u00a0b"), (0, [(0, 50_000, 1)], "x")])
     assert P.collapse_runs(docs.limit(0)).collect() == []
 
 
