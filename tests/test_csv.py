@@ -143,7 +143,7 @@ def test_run_pipeline_from_csv_files_twice(spark, workdir):
     import glob
     import shutil
     for name in schemas.INPUT_TABLES:
-        part = glob.glob(f"{csv_dir}/{name}/part-*.csv")[0]
+        part = glob.glob(f"{csv_dir}/{name}/part-*")[0]
         shutil.copy(part, f"{csv_dir}/{name}.csv")
     root = workdir + "/store"
     first = sorted(tuple(r) for r in pipeline.run_pipeline(spark, csv_dir, root).collect())
@@ -154,32 +154,58 @@ def test_run_pipeline_from_csv_files_twice(spark, workdir):
     assert pipeline.table_scan(store, "sales", ["id_transaction"]).count() == 5
 
 
-def test_load_tables_aborts_on_one_bad_row(spark, workdir):
-    from vitrine.plans import pipeline
-    from vitrine.plans.refresh import LoadAborted
-    csv_dir = workdir + "/csv"
-    import os
-    os.makedirs(csv_dir)
-    contents = {
-        "customers": "id_client,age,statut_membre,pays,date_inscription\n1,30,Active,France,2020-01-01\n",
-        "product_groups": "id_group,nom_group,description\n1,Tops,\n",
-        "articles": "id_article,nom,couleur,prix,saison,note_moyenne\n1,Polo,,10.00,Été,\n",
-        "article_product_groups": "id_article,id_group\n1,1\n1,9\n",
-        "purchases": "id_transaction,id_client,id_article,date_achat,quantite,prix_total,canal\n"
-                     "1,1,1,2023-01-01,1,10.00,online\n",
-    }
+GOOD_FILES = {
+    "customers": "id_client,age,statut_membre,pays,date_inscription\n1,30,Active,France,2020-01-01\n",
+    "product_groups": "description,id_group,nom_group\n,1,Tops\n",
+    "articles": "id_article,nom,couleur,prix,saison,note_moyenne\n1,\" Polo\r\n\",\"\",10.00,Été,\n",
+    "article_product_groups": "id_group,id_article\n1,1\n",
+    "purchases": "id_transaction,id_client,id_article,date_achat,quantite,prix_total,canal\n"
+                 "1,1,1,2023-01-01,1,10.00,online\n",
+}
+
+
+def write_files(folder, contents):
+    os.makedirs(folder)
     for name, text in contents.items():
-        with open(f"{csv_dir}/{name}.csv", "w", encoding="utf-8") as fh:
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as fh:
             fh.write(text)
+    return folder
+
+
+def test_table_files_load_together_or_not_at_all(spark, workdir, monkeypatch):
+    from vitrine.plans import pipeline
+    from vitrine.plans.refresh import LoadAborted
     store = TableStore(spark, workdir + "/store")
-    pipeline.reset_tables(spark, store)
-    try:
-        pipeline.load_tables(spark, csv_dir, store)
-        aborted = False
-    except LoadAborted:
-        aborted = True
-    assert aborted
-    assert pipeline.table_scan(store, "customers").count() == 0
+
+    def stored():
+        return {name: sorted(map(tuple, pipeline.table_scan(store, name).collect()), key=str)
+                for name in pipeline.STORE_NAMES.values()}
+
+    good = write_files(f"{workdir}/good", GOOD_FILES)
+    sale = pipeline.load_table_files(spark, good, store.root).collect()
+    assert [tuple(r)[-4:] for r in sale] == [("online", "France", " Polo\r\n", 1)]
+    before = stored()
+    assert before["articles"] == [(1, " Polo\r\n", "", D("10.00"), "Été", None)]
+
+    more = {"customers": "pays,age,date_inscription\nItalie,40,2021-01-01\n"}  # gets the next id
+    for fault in ("article_product_groups", "purchases"):
+        row = {"article_product_groups": "id_group,id_article\n9,1\n",
+               "purchases": GOOD_FILES["purchases"]}[fault]  # an unknown category, a sale stored before
+        empty = {name: text.split("\n")[0] + "\n" for name, text in GOOD_FILES.items()}
+        with pytest.raises(LoadAborted):
+            pipeline.load_tables(spark, write_files(f"{workdir}/{fault}", {**empty, **more, fault: row}), store)
+        assert stored() == before
+
+    # A crash between writing the tables and their commit.
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "publish", lambda *args: (_ for _ in ()).throw(OSError("lost")))
+        with pytest.raises(OSError):
+            pipeline.load_tables(spark, write_files(f"{workdir}/crash", {**empty, **more}), store)
+    assert stored() == before
+
+    added = {r.table_name: r.rows for r in pipeline.load_tables(spark, f"{workdir}/crash", store).collect()}
+    assert added == {"customers": 1, "product_groups": 0, "articles": 0, "article_product_groups": 0, "purchases": 0}
+    assert [r[0] for r in stored()["customers"]] == [1, 2]
 
 
 def test_csv_scan_by_table_name_applies_defaults(spark, workdir):
@@ -200,14 +226,46 @@ def test_a_field_may_be_very_long():
     assert header == ["a", "b"] and [len(f) for f in next(records)] == [1, 1_000_000]
 
 
-def test_files_with_other_column_orders_are_refused(spark, workdir):
-    for name, text in (("1.csv", "a,b\n1,2\n"), ("2.csv", "b,a\n2,1\n")):
+def test_columns_are_matched_by_each_files_header(spark, workdir):
+    for name, text in (("1.csv", "a,b\n1,2\n"), ("2.csv", "b,a\n20,10\n"), ("3.csv", "b\n200\n"), ("4.csv", "")):
         with open(f"{workdir}/{name}", "w") as out:
             out.write(text)
-    with pytest.raises(Exception, match="header"):
+    rows = csv_scan(spark, workdir, T.StructType.fromDDL("a int, b int")).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 2), (10, 20), (None, 200)]
+
+
+@pytest.mark.parametrize("text", ["a,b\n1\n", "a,b\n1,2,3\n", "a,b\n1,x\n"])
+def test_a_faulty_record_fails_the_read(spark, workdir, text):
+    with open(f"{workdir}/1.csv", "w") as out:
+        out.write(text)
+    with pytest.raises(Exception, match="header|CAST_INVALID"):
         csv_scan(spark, workdir, T.StructType.fromDDL("a int, b int")).collect()
 
 
+ODD_TEXTS = ["", " ", None, "\r", "\n", "\r\n", "a\r\nb", "\rx\n\n", '"', '""', ',"', '",\r\n"', " a", "b\t", "é\u0301",
+             "\u00a0c", "plain", "\\", "\\\"", "end", "null", "#", "'"]
+
+
+def test_export_keeps_every_character(spark, workdir):
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in ODD_TEXTS for b in ODD_TEXTS)]
+    schema = T.StructType.fromDDL('id long, `te"xt,` string, `b` string')
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for part_size in (size, "300"):  # parts of 300 bytes often end within quotes
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part_size)
+            back = loading.export_table_csv(df, f"{workdir}/export")
+            assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_an_empty_table_keeps_its_header(spark, workdir):
+    df = spark.createDataFrame([], schemas.ARTICLES)
+    assert loading.export_table_csv(df, f"{workdir}/export").collect() == []
+    assert spark.read.text(f"{workdir}/export").collect()[0][0] == ",".join(df.columns)
+
+
 def test_a_renamed_column_is_reported(spark, workdir):
     read_table(spark, sf_dir("sf0.001"), "product_groups").withColumnRenamed("nom_group", "nom") \
         .write.parquet(f"{workdir}/product_groups.parquet")

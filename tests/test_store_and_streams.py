@@ -113,15 +113,18 @@ def test_refresh_aborts_on_a_broken_reference(spark, workdir, monkeypatch):
         out["article_product_groups"] = out["article_product_groups"].unionByName(extra)
         return out
 
-    monkeypatch.setattr(refresh, "clean_inputs", broken)
     store = TableStore(spark, workdir)
+    refresh.refresh(spark, raw, store)
+    commits = {name: store.commits(name) for name in [*refresh.STORED, "rfm_scores"]}
+    monkeypatch.setattr(refresh, "clean_inputs", broken)
     try:
         refresh.refresh(spark, raw, store)
         raised = False
     except LoadAborted:
         raised = True
     assert raised
-    assert not store.exists("rfm_scores")
+    # The tables of the run before stay.
+    assert {name: store.commits(name) for name in commits} == commits
 
 
 def test_saved_weather_files_read_like_the_table(spark, workdir):
@@ -164,3 +167,14 @@ def test_a_second_stream_into_a_store_keeps_its_rows(spark, workdir):
         for _ in range(2):  # the second start finds nothing new
             P.ingest_purchases(stream, store, f"{workdir}/checkpoint-{number}").awaitTermination()
     assert P.read_current_purchases(store).count() == feed.select("id_transaction").distinct().count()
+
+
+def test_several_tables_appear_in_one_commit(spark, workdir):
+    store = TableStore(spark, workdir)
+    df = spark.createDataFrame([(1,)], "x long")
+    folders = {name: store.stage(name, df) for name in ("a", "b", "c")}
+    assert not any(store.exists(name) for name in folders)
+    store.publish(folders)
+    assert [store.read(name, df.schema).count() for name in folders] == [1, 1, 1]
+    import glob
+    assert len(glob.glob(f"{workdir}/commits/part-*")) == 1

@@ -42,8 +42,7 @@ def load_uploads(csv_files: DataFrame, stored: Mapping[str, DataFrame],
     counts, ready = L.validate_upload(records, stored)
     counts = counts.persist()
     if counts.filter(F.col("violations") > 0).isEmpty():
-        for table in L.UPLOAD_TABLES:
-            store.write(table, ready[table], "append")
+        store.publish({table: store.stage(table, ready[table]) for table in L.UPLOAD_TABLES}, "append")
     records.unpersist()
     return counts
 
@@ -105,8 +104,7 @@ def delete_entities(tables: Mapping[str, DataFrame], requests: DataFrame,
     outcomes = L.deletion_outcomes(
         requests, tables["product_groups"], tables["articles"], tables["customers"],
         tables["article_product_groups"], tables["purchases"]).persist()
-    for name, df in L.apply_deletions(outcomes, tables).items():
-        store.write(name, df, "replace")
+    store.publish({name: store.stage(name, df) for name, df in L.apply_deletions(outcomes, tables).items()})
     return outcomes
 
 
