@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["customers", "product_groups", "articles", "article_product_groups",
-          "purchases", "weather_responses", "csv_files"]
+          "purchases", "status_changes", "weather_responses", "csv_files"]
 
 
 def data_root() -> str:

@@ -47,6 +47,12 @@ PURCHASES = T.StructType([
     T.StructField("recu_le", T.TimestampNTZType()),
 ])
 
+STATUS_CHANGES = T.StructType([
+    T.StructField("id_client", T.LongType()),
+    T.StructField("date_effet", T.DateType()),
+    T.StructField("statut_membre", T.StringType()),
+])
+
 WEATHER_RESPONSES = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("requested_at", T.TimestampNTZType()),
@@ -87,6 +93,7 @@ INPUT_TABLES = {
 
 ALL_TABLES = {
     **INPUT_TABLES,
+    "status_changes": STATUS_CHANGES,
     "weather_responses": WEATHER_RESPONSES,
     "csv_files": CSV_FILES,
 }
