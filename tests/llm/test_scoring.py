@@ -84,3 +84,17 @@ def test_blocks_after_an_open_head_or_an_empty_svg():
     assert [words for _, words in extraction.blocks(head + "Bare <i>text</i>.")] == ["Bare text."]
     page = "<header>Top</header><p>One <svg><path d='M0'/><text>no</text></svg>two."
     assert [words for _, words in extraction.blocks(page)] == ["Top", "One two."]
+
+
+def test_rare_insults_count_too():
+    """No list of the most telling words would hold all of these 400."""
+    rng = random.Random(3)
+    insults = [f"{a}{b}gor" for a in WORDS[:20] for b in ("vil", "rot", "wre", "dis", "sna", "gru", "bla", "cro", "fer",
+                                                        "hag", "jin", "kru", "lum", "mur", "nar", "pog", "qua", "sli",
+                                                        "tro", "zan")]
+    toxic = [text(rng, rng.sample(insults, 3)) for _ in range(1200)]
+    unlabelled = [text(rng, rng.sample(insults, 3)) if i % 10 == 0 else text(rng) for i in range(1500)]
+    model = toxicity.fit(toxic, unlabelled, prior=0.1)
+    assert all(model.weights[toxicity.buckets(insult)].sum() > 0 for insult in insults)
+    assert np.mean([model.score(text(rng, rng.sample(insults, 3))) >= 0.5 for _ in range(200)]) > 0.9
+    assert np.mean([model.score(text(rng)) < 0.5 for _ in range(200)]) > 0.95
