@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from vitrine.llm import common
 from vitrine.llm import exact_dedup as X
 
 COUNTS = st.sampled_from([1, 2, 3, 17, 5000, 10**9])
@@ -47,9 +48,9 @@ def test_fingerprints_split_into_ranges(spark, monkeypatch):
     assert sorted(r[0] for r in found.collect()) == [-2**63, -1, 2**62]
 
 
-@pytest.mark.parametrize("broadcast_rows", [X.BROADCAST_ROWS, -1])
+@pytest.mark.parametrize("broadcast_rows", [1000, -1])
 def test_copies_match_grouping_by_text(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(X, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(common, "BROADCAST_ROWS", broadcast_rows)
     texts = ["a", "a ", "A", "", None, "é", "é", "x" * 200_000, "x" * 200_000, "x" * 199_999 + "y"]
     rows = [(i, t, "clash") for i, t in enumerate(texts * 3 + ["hot"] * 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").repartition(4)

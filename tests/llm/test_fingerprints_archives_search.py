@@ -59,6 +59,10 @@ def test_archive_round_trip(spark, workdir):
     assert (b.type, bytes(b.payload), b.refers_to) == ("revisit", b"", a.record_id)
     assert a.payload_digest == b.payload_digest == f"sha256:{hashlib.sha256(body).hexdigest()}"
     assert (bytes(a_empty.payload), a_empty.date) == (b"", "2020-01-01T00:00:00Z")
+    full = archives.resolve_revisits(archives.read_warc(spark, f"{workdir}/warc")).orderBy("url").collect()
+    assert [(r.payload_bytes, r.payload_sha256) for r in full] == [
+        (len(p), hashlib.sha256(p).hexdigest()) for p in (b"", body, body)]
+    assert full[2].response.url == "http://a/x y" and full[1].response is None
     with pytest.raises(ValueError):
         list(archives.arc_records(b"no header line\n"))
 

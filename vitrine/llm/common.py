@@ -27,3 +27,11 @@ def join_documents(rows: DataFrame, found: DataFrame, how: str = "inner") -> Dat
     found = found.withColumnsRenamed({"doc": "_doc", "key": "_key"})
     same = (F.col("key") == F.col("_key")) & F.col("doc").eqNullSafe(F.col("_doc"))
     return rows.join(found, same, how).drop("_doc", "_key")
+
+
+BROADCAST_ROWS = 1 << 17  # of up to some 200 bytes each
+
+
+def hinted(df: DataFrame, rows: int) -> DataFrame:
+    """A table of ``rows`` rows, to be broadcast if they are few; others are joined by shuffle."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df

@@ -19,12 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import read
+from vitrine.llm.common import hinted, read
 from vitrine.session import saved
 
 FINGERPRINTS_PER_RANGE = 1 << 20
 ROWS_PER_FILTER = 1 << 20
-BROADCAST_ROWS = 1 << 17  # of some 150 bytes each
 
 
 class QuotientFilter:
@@ -152,11 +151,6 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
             .groupBy("part").applyInPandas(repeats, "print long"))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """A broadcast hint for a table of few rows; others are joined by shuffle."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -171,15 +165,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     n_repeated = repeated.count()
     # Copies meet in the map tasks first, so that a much repeated text isn't shuffled whole.
     texts = docs.select(F.xxhash64(text).alias("print"), text.alias("text")) \
-        .join(_small(repeated, n_repeated), "print", "left_semi").groupBy("print", "text") \
+        .join(hinted(repeated, n_repeated), "print", "left_semi").groupBy("print", "text") \
         .agg(F.count("*").alias("copies")).where("copies > 1")
     verified = texts.select(F.col("print").alias("_print"), F.sha2("text", 256).alias("text_sha256"))
-    groups = light.join(_small(repeated.withColumnRenamed("print", "_print"), n_repeated), "_print", "left_semi") \
+    groups = light.join(hinted(repeated.withColumnRenamed("print", "_print"), n_repeated), "_print", "left_semi") \
         .groupBy("_print", "text_sha256") \
         .agg(F.max(F.struct(F.col(id_col).alias("id"), "_row")).alias("_keep"), F.count("*").alias("_size"))
     groups = saved(groups.join(verified, ["_print", "text_sha256"]))
     single = F.col("_keep").isNull()
-    return light.join(_small(groups, n_repeated), ["_print", "text_sha256"], "left").select(
+    return light.join(hinted(groups, n_repeated), ["_print", "text_sha256"], "left").select(
         id_col, F.when(single, F.col(id_col)).otherwise(F.col("_keep.id")).alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
         (single | (F.col("_keep._row") == F.col("_row"))).alias("kept"), "text_sha256")
