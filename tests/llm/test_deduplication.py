@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from vitrine.llm import line_dedup, near_dups
 
@@ -124,3 +125,36 @@ def test_unrelated_texts_stay_under_null_and_repeated_ids(spark):
     found = sorted((" ".join((r.text or "").split()), r.doc_id) for r in kept)
     assert found == [("", None), ("blue plums", 4), ("green pears", None), ("red apples", None),
                      ("white grapes", 4)]
+
+
+def test_crowded_buckets(spark, monkeypatch):
+    """A passage in many unlike texts makes no pairs of them; near copies of one text stay together."""
+    compared = []
+    candidates = near_dups._candidates
+
+    def counted(members, leaders):
+        led = leaders.select("entry", F.col("root").alias("led"))
+        compared.append(members.join(led, "entry").where("root != led").count())
+        return candidates(members, leaders)
+
+    monkeypatch.setattr(near_dups, "_candidates", counted)
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage, base, rows = words(80), words(400), {}
+    for i in range(300):
+        rows[i] = words(25) + passage + words(25)
+    for i in range(300, 600):  # four words of 400 changed: 0.9 of the base's shingles, 0.82 of another copy's
+        copy = list(base)
+        for at in rng.sample(range(400), 4):
+            copy[at] = f"x{i}-{at}"
+        rows[i] = copy
+    for i in range(600, 700):  # little but the passage
+        rows[i] = passage + words(3)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], "doc_id long, text string")
+    got = {r.doc: r.class_id for r in near_dups.near_duplicates(docs).collect()}
+    assert all(got[i] == i for i in range(300))
+    assert {got[i] for i in range(300, 600)} == {300} and {got[i] for i in range(600, 700)} == {600}
+    assert sum(compared) < 100 * len(rows)

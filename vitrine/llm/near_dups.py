@@ -7,6 +7,9 @@ text. Two texts agree in such an entry the more often, the fewer edits lie
 between them. Texts that agree in an entry share a bucket and are candidates.
 Short texts have too few shingles in common for that, so their entries take fewer
 and disregard the order.
+Unlike texts can meet in a bucket because of one passage that many texts hold. The
+texts of crowded buckets are therefore sketched again with their common shingles
+last in every order, so that they meet by what sets them apart.
 Counts of their shingles in a few bins rule most unlike pairs out for certain; a
 banded alignment of the shingles decides on the rest.
 
@@ -36,6 +39,7 @@ SKETCH_ENTRIES = 48
 ENTRY_SHINGLES = 7
 SHORT_SHINGLES = 32  # texts of up to so many shingles are short
 SHORT_ENTRY_SHINGLES = 4  # similar texts of fewer shingles have all in common
+CROWDED = 64  # texts in a bucket; a shingle that more of these texts hold is common
 BINS = 256
 LEADERS = 512  # a bucket, in the second round; each later one has eight times as many
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, SKETCH_ENTRIES), np.uint64) * 2 + 1
@@ -71,10 +75,10 @@ def _labelled(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def order_minhash(hashes: np.ndarray, most: int = ENTRY_SHINGLES, ordered: bool = True) -> np.ndarray:
-    """One number per hash function: its ``most`` smallest shingles, in text order
-    or, if not ``ordered``, as a set."""
-    labelled = _labelled(hashes)
+def order_minhash(labelled: np.ndarray, most: int = ENTRY_SHINGLES, ordered: bool = True,
+                  last: np.ndarray | None = None) -> np.ndarray:
+    """One number per hash function: its ``most`` smallest labelled shingles, in text
+    order or, if not ``ordered``, as a set. Those marked in ``last`` come after all others."""
     size = min(most, len(labelled))
     out = np.arange(SKETCH_ENTRIES, dtype=np.uint64) + np.uint64(0 if ordered else SKETCH_ENTRIES)
     at_once = max(1, 2_000_000 // max(1, len(labelled)))  # bounds the memory of long texts
@@ -83,6 +87,8 @@ def order_minhash(hashes: np.ndarray, most: int = ENTRY_SHINGLES, ordered: bool
         mixed = labelled * _MULTIPLIERS[0, some, None]
         mixed ^= mixed >> np.uint64(32)
         mixed *= _MULTIPLIERS[1, some, None]
+        if last is not None:
+            mixed = (mixed >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63))
         smallest = np.sort(np.argpartition(mixed, size - 1, axis=1)[:, :size], axis=1)
         taken = labelled[smallest] if ordered else np.sort(labelled[smallest], axis=1)
         for column in taken.T:
@@ -92,17 +98,22 @@ def order_minhash(hashes: np.ndarray, most: int = ENTRY_SHINGLES, ordered: bool
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """The entries by which a text finds its near duplicates.
+    """The entries by which a text finds its near duplicates."""
+    return _entries(_labelled(hashes))
+
+
+def _entries(labelled: np.ndarray, last: np.ndarray | None = None) -> np.ndarray:
+    """The sketch of labelled shingles.
 
     Two short texts meet in entries for short texts. A text that is similar to a
     longer one has at least ``SIMILARITY`` times as many shingles, so only from
     there on does a text need the other entries.
     """
     parts = []
-    if len(hashes) <= SHORT_SHINGLES:
-        parts.append(order_minhash(hashes, SHORT_ENTRY_SHINGLES, ordered=False))
-    if len(hashes) >= int(SHORT_SHINGLES * SIMILARITY):
-        parts.append(order_minhash(hashes))
+    if len(labelled) <= SHORT_SHINGLES:
+        parts.append(order_minhash(labelled, SHORT_ENTRY_SHINGLES, ordered=False, last=last))
+    if len(labelled) >= int(SHORT_SHINGLES * SIMILARITY):
+        parts.append(order_minhash(labelled, last=last))
     return np.concatenate(parts)
 
 
@@ -213,16 +224,61 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _label_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"key": batch["key"], "labelled": [
+            _labelled(shingles(t)).view(np.int64) for t in batch["text"]]})
+
+
+def _sketch_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for key, labelled, common in zip(batch["key"], batch["labelled"], batch["common"], strict=True):
+            last = np.isin(labelled, common if common is not None else [])
+            out.append((key, int((~last).sum()), len(last), _entries(np.asarray(labelled).view(np.uint64), last).view(np.int64)))
+        yield pd.DataFrame(out, columns=["key", "other", "size", "sketch"])
+
+
+def _uncrowded(entries: DataFrame, crowded: DataFrame, rows: DataFrame) -> DataFrame:
+    """``entry``, ``key`` and ``other`` with the texts of ``crowded`` entries dealt anew.
+
+    Only texts that hold nothing but common shingles still crowd. Texts with little else,
+    such as those of a large group of near copies, can be similar by their common part
+    alone. They also stay together in the old entry, as a single bucket: who is similar to
+    any of them is so to the one with the fewest ``other`` shingles, so one leader will do.
+    """
+    held = stored(entries.join(crowded, "entry", "left_semi"))
+    texts = stored(rows.join(held.select("key").distinct(), "key", "left_semi").select("key", "text")
+                   .dropDuplicates(["key"]).mapInPandas(_label_texts, "key long, labelled array<long>"))
+    each = texts.select("key", F.explode("labelled").alias("shingle"))
+    common = stored(each.groupBy("shingle").count().where(F.col("count") > CROWDED).select("shingle"))
+    lists = each.join(common, "shingle", "left_semi").groupBy("key").agg(F.collect_list("shingle").alias("common"))
+    again = stored(texts.join(lists, "key", "left").select("key", "labelled", "common").mapInPandas(
+        _sketch_again, "key long, other long, size long, sketch array<long>"))
+    dealt = again.select(F.explode("sketch").alias("entry"), "key")
+    together = held.join(again.where(F.col("other") <= (1 - SIMILARITY) * F.col("size")).select("key", "other"), "key")
+    return (entries.join(crowded, "entry", "left_anti").select("entry", "key").union(dealt).distinct()
+            .withColumn("other", F.lit(None).cast("long"))
+            .union(together.select(F.xxhash64("entry").alias("entry"), "key", "other")))
+
+
 def _buckets(rows: DataFrame) -> DataFrame:
-    """``entry``, ``key``, ``size`` and ``bins`` of texts that share a sketch entry."""
-    sketches = stored(rows.where("text != ''").select("key", "text").mapInPandas(
+    """``entry``, ``key``, ``other`` (null but in single buckets), ``size`` and ``bins`` of texts
+    that share a sketch entry."""
+    rows = rows.where("text != ''").select("key", "text")
+    sketches = stored(rows.mapInPandas(
         _sketches, "key long, size long, bins binary, sketch array<long>")
         .dropDuplicates(["key"]))
-    entries = sketches.select("key", F.explode(F.array_distinct("sketch")).alias("entry"))
-    shared = stored(entries.groupBy("entry").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-                   .where("a != b").select("entry"))
-    members = stored(entries.join(shared, "entry", "left_semi"))
-    return stored(members.join(sketches.select("key", "size", "bins"), "key"))
+    entries = sketches.select(F.explode(F.array_distinct("sketch")).alias("entry"), "key")
+    counts = stored(entries.groupBy("entry").count().where("count > 1"))
+    crowded = counts.where(F.col("count") > CROWDED).select("entry")
+    if crowded.isEmpty():
+        members = entries.join(counts, "entry", "left_semi").withColumn("other", F.lit(None).cast("long"))
+    else:
+        dealt = stored(_uncrowded(entries, crowded, rows))
+        members = dealt.join(dealt.groupBy("entry").count().where("count > 1"), "entry", "left_semi")
+    return stored(stored(members).join(sketches.select("key", "size", "bins"), "key")
+                  .select("entry", "key", "other", "size", "bins"))
 
 
 def _texts(rows: DataFrame, firsts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -243,7 +299,7 @@ def _candidates(members: DataFrame, leaders: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of a leader and a member of its bucket in another class,
     without those whose sizes or bins already show that they aren't similar."""
     led = leaders.withColumnsRenamed({"key": "leader", "root": "led_root", "size": "led_size",
-                                      "bins": "led_bins"})
+                                      "bins": "led_bins"}).drop("other")
     small, large = F.least("size", "led_size"), F.greatest("size", "led_size")
     most = (small + large) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
     return (members.join(led, "entry").where("root != led_root")
@@ -255,7 +311,8 @@ def _candidates(members: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _leaders(buckets: DataFrame, led: DataFrame, number: int) -> DataFrame:
     """Up to ``number`` members a bucket that haven't led yet and aren't in the
-    bucket's largest class."""
+    bucket's largest class. Single buckets have had theirs."""
+    buckets = buckets.where("other is null")
     largest = stored(buckets.groupBy("entry", "root").count().groupBy("entry")
                     .agg(F.max(F.struct("count", "root")).alias("largest"),
                          F.count("*").alias("classes"))
@@ -272,7 +329,7 @@ def _classes(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     buckets = _buckets(rows)
     texts = _texts(rows, firsts, buckets.select("key").distinct())
     members = buckets.withColumn("root", F.col("key"))
-    first = buckets.groupBy("entry").agg(F.min("key").alias("key"))
+    first = buckets.groupBy("entry").agg(F.min(F.struct("other", "key")).alias("first")).select("entry", "first.key")
     leaders = stored(members.join(first, ["entry", "key"], "left_semi"))
     classes = tested = led = None
     number = LEADERS
