@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from vitrine.llm import mixing, packing
+from vitrine.llm import mixing, packing, tokens
 
 SCHEMA = "doc_id long, text string, source string, size int, copies string"
 
@@ -77,3 +77,11 @@ def test_plan_holds_every_piece():
         for n in lengths:
             held[n] += number
     assert all(held[n] == counts[n] for n in range(1, 2049))
+
+
+def test_ids_of_texts_of_any_length(monkeypatch):
+    assert len(tokens.token_ids(ranks(), "a" + " " * 2_000_000 + "b")) > 2
+    texts = ["a <|endoftext|> b", "", "  Été\r\n\n x", "l'été don't " * 50]
+    fast = [tokens.token_ids(ranks(), t) for t in texts]
+    monkeypatch.setattr(tokens, "FAST_CHARACTERS", -1)
+    assert [tokens.token_ids(ranks(), t) for t in texts] == fast

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import keyed, read
-from vitrine.llm.tokens import encoder, token_ids
+from vitrine.llm.tokens import token_ids
 from vitrine.operators.ranking import with_positions
 from vitrine.session import saved
 
@@ -158,11 +158,10 @@ def tokenised_pieces(rows: DataFrame, ranks_path: str, capacity: int = CAPACITY)
     cut; its first piece takes what the full ones leave.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = encoder(ranks_path)
         for batch in batches:
             out = []
             for row, text in enumerate(batch["text"]):
-                ids = np.array([*token_ids(encoding, text), END_ID], "<u4")
+                ids = np.array([*token_ids(ranks_path, text), END_ID], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity) if piece else 0
