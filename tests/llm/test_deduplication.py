@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import line_dedup, near_dups
@@ -127,8 +128,10 @@ def test_unrelated_texts_stay_under_null_and_repeated_ids(spark):
                      ("white grapes", 4)]
 
 
-def test_crowded_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [near_dups.BROADCAST_ROWS, 0])
+def test_crowded_buckets(spark, monkeypatch, broadcast_rows):
     """A passage in many unlike texts makes no pairs of them; near copies of one text stay together."""
+    monkeypatch.setattr(near_dups, "BROADCAST_ROWS", broadcast_rows)
     compared = []
     candidates = near_dups._candidates
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from vitrine.llm.common import join_documents, keyed, read
+from vitrine.llm.common import BROADCAST_ROWS, join_documents, keyed, read
 from vitrine.session import stored
 
 SIMILARITY = 0.8
@@ -230,13 +230,18 @@ def _label_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             _labelled(shingles(t)).view(np.int64) for t in batch["text"]]})
 
 
-def _sketch_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for key, labelled, common in zip(batch["key"], batch["labelled"], batch["common"], strict=True):
-            last = np.isin(labelled, common if common is not None else [])
-            out.append((key, int((~last).sum()), len(last), _entries(np.asarray(labelled).view(np.uint64), last).view(np.int64)))
-        yield pd.DataFrame(out, columns=["key", "other", "size", "sketch"])
+def _sketch_again(few: np.ndarray | None):
+    """Sketches with the common shingles last: ``few``, or else those in column ``common``."""
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key, labelled, common in zip(batch["key"], batch["labelled"], batch["common"], strict=True):
+                last = np.isin(labelled, few if few is not None else common if common is not None else [])
+                out.append((key, int((~last).sum()), len(last), _entries(
+                    np.asarray(labelled).view(np.uint64), last).view(np.int64)))
+            yield pd.DataFrame(out, columns=["key", "other", "size", "sketch"])
+
+    return sketches
 
 
 def _uncrowded(entries: DataFrame, crowded: DataFrame, rows: DataFrame) -> DataFrame:
@@ -252,9 +257,12 @@ def _uncrowded(entries: DataFrame, crowded: DataFrame, rows: DataFrame) -> DataF
                    .dropDuplicates(["key"]).mapInPandas(_label_texts, "key long, labelled array<long>"))
     each = texts.select("key", F.explode("labelled").alias("shingle"))
     common = stored(each.groupBy("shingle").count().where(F.col("count") > CROWDED).select("shingle"))
-    lists = each.join(common, "shingle", "left_semi").groupBy("key").agg(F.collect_list("shingle").alias("common"))
-    again = stored(texts.join(lists, "key", "left").select("key", "labelled", "common").mapInPandas(
-        _sketch_again, "key long, other long, size long, sketch array<long>"))
+    if common.count() <= BROADCAST_ROWS:
+        few, asked = common.toArrow()["shingle"].to_numpy(), texts.withColumn("common", F.lit(None).cast("array<long>"))
+    else:
+        lists = each.join(common, "shingle", "left_semi").groupBy("key").agg(F.collect_list("shingle").alias("common"))
+        few, asked = None, texts.join(lists, "key", "left").select("key", "labelled", "common")
+    again = stored(asked.mapInPandas(_sketch_again(few), "key long, other long, size long, sketch array<long>"))
     dealt = again.select(F.explode("sketch").alias("entry"), "key")
     together = held.join(again.where(F.col("other") <= (1 - SIMILARITY) * F.col("size")).select("key", "other"), "key")
     return (entries.join(crowded, "entry", "left_anti").select("entry", "key").union(dealt).distinct()
