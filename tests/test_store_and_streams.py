@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal as D
 
 from pyspark.sql import Window
@@ -178,3 +179,19 @@ def test_several_tables_appear_in_one_commit(spark, workdir):
     assert [store.read(name, df.schema).count() for name in folders] == [1, 1, 1]
     import glob
     assert len(glob.glob(f"{workdir}/commits/part-*")) == 1
+
+
+def test_arrival_hours_ignore_the_sessions_clock_changes(spark, workdir):
+    times = [datetime(2023, 3, 26, 2, 30, 5, 7), datetime(2023, 3, 26, 3, 30), datetime(2023, 10, 29, 2, 59, 59, 999999)]
+    spark.createDataFrame([(i, 1, 1, t.date(), 1, D("1.00"), "web", t) for i, t in enumerate(times)],
+                          schemas.PURCHASES).write.parquet(f"{workdir}/feed")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        store = TableStore(spark, f"{workdir}/store")
+        stream = P.purchase_stream(spark, f"{workdir}/feed")
+        P.arrival_monitor(stream, store, f"{workdir}/checkpoint").awaitTermination()
+        found = sorted(r.heure for r in P.read_arrival_monitor(store).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [t.replace(minute=0, second=0, microsecond=0) for t in times]

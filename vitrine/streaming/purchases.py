@@ -230,8 +230,9 @@ def arrival_monitor(stream: DataFrame, store: TableStore, checkpoint: str,
     (hour, id) partial counts so that distinct ids merge exactly."""
     def write(batch: DataFrame, batch_id: int) -> None:
         late = F.col("date_achat") < F.date_sub(F.to_date("recu_le"), late_after_days)
-        parts = batch.groupBy(F.date_trunc("hour", "recu_le").cast("timestamp_ntz")
-                              .alias("heure"), "id_transaction").agg(
+        # Arrival times have no zone; date_trunc would shift hours where the session's clocks change.
+        hour = F.expr("recu_le - make_dt_interval(0, 0, minute(recu_le), extract(SECOND FROM recu_le))")
+        parts = batch.groupBy(hour.alias("heure"), "id_transaction").agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
             F.coalesce(F.sum("prix_total"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
