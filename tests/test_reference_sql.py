@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
-from vitrine.plans import (approx, audits, dashboard, insights, loading, quality, refresh, reports, rfm,
-                           streams, weather)
+from vitrine.plans import (approx, audits, dashboard, history, insights, loading, quality, refresh, reports,
+                           rfm, streams, weather)
 
-MODULES = [reports, rfm, dashboard, weather, quality, audits, loading, refresh, insights]
+MODULES = [reports, rfm, dashboard, weather, quality, audits, loading, refresh, insights, history]
 SLOW = {"full_refresh", "cascade_delete", "upsert_purchases"}
 
 

@@ -104,8 +104,16 @@ WITH ok AS (
     AND id_client IN (SELECT id_client FROM customers)
     AND id_article IN (SELECT id_article FROM articles)
 ),
+marked AS (
+  SELECT *, recu_le >= lag(date_achat) OVER w + INTERVAL 4 DAY AS too_late
+  FROM (SELECT DISTINCT id_transaction, recu_le, date_achat, prix_total FROM ok WHERE on_time)
+  WINDOW w AS (PARTITION BY id_transaction ORDER BY recu_le)
+),
 counted AS (
-  SELECT id_transaction, date_achat, prix_total FROM ok WHERE on_time
+  SELECT id_transaction, date_achat, prix_total
+  FROM (SELECT *, bool_or(coalesce(too_late, false)) OVER (PARTITION BY id_transaction ORDER BY recu_le) AS final
+        FROM marked)
+  WHERE NOT final
   QUALIFY row_number() OVER (PARTITION BY id_transaction ORDER BY recu_le DESC) = 1
 ),
 late AS (

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -270,24 +270,31 @@ def daily_revenue_cutoff(stream: DataFrame, customers: DataFrame, articles: Data
                            & (F.col("quantite") > 0))
               .join(customers.select("id_client"), "id_client", "left_semi")
               .join(articles.select("id_article"), "id_article", "left_semi"))
-        cutoff = F.date_add("date_achat", days).cast("timestamp_ntz")
-        rows = ok.select("id_transaction", (F.col("recu_le") < cutoff).alias("on_time"),
-                         "recu_le", "date_achat", "prix_total")
-        # The newest row per (id, on_time) is all a later merge needs.
-        newest = rows.groupBy("id_transaction", "on_time").agg(
-            F.max(F.struct("recu_le", "date_achat", "prix_total")).alias("_r")).select(
-            "id_transaction", "on_time", "_r.*")
-        store.write("cutoff_rows", newest, "append", key=batch_key(batch, batch_id))
+        rows = ok.select("id_transaction", (F.col("recu_le") < _cutoff("date_achat", days)).alias("on_time"),
+                         "recu_le", "date_achat", "prix_total").distinct()
+        store.write("cutoff_rows", rows, "append", key=batch_key(batch, batch_id))
     return _start(stream, write, checkpoint, "daily_revenue_cutoff", available_now)
 
 
+def _cutoff(day: str | Column, days: int) -> Column:
+    return F.date_add(day, days).cast("timestamp_ntz")
+
+
 def read_daily_revenue_cutoff(store: TableStore, days: int = 4) -> DataFrame:
-    """Per closed day: counted ids (newest on-time row), their revenue, and
-    ids with no on-time row. A day is closed once the latest arrival seen is
-    past its cutoff."""
+    """Per closed day: counted ids, their revenue, and ids with no on-time row.
+
+    In order of arrival, an on-time row takes the place of the one counted before only if
+    that one's day was still open. So the last row before the first that came too late for
+    its predecessor counts, and a closed day keeps its revenue. A day is closed once the
+    latest arrival seen is past its cutoff."""
     rows = store.read("cutoff_rows", CUTOFF_PARTS)
-    per_id = rows.groupBy("id_transaction").agg(
-        F.max(F.when(F.col("on_time"), F.struct("recu_le", "date_achat", "prix_total")))
+    arrived = Window.partitionBy("id_transaction").orderBy("recu_le")
+    counted_day = F.last(F.when(F.col("on_time"), F.col("date_achat")), ignorenulls=True).over(
+        arrived.rowsBetween(Window.unboundedPreceding, -1))
+    too_late = F.col("on_time") & F.coalesce(F.col("recu_le") >= _cutoff(counted_day, days), F.lit(False))
+    final = F.max("too_late").over(arrived.rowsBetween(Window.unboundedPreceding, 0))
+    per_id = rows.withColumn("too_late", too_late).withColumn("final", final).groupBy("id_transaction").agg(
+        F.max(F.when(F.col("on_time") & ~F.col("final"), F.struct("recu_le", "date_achat", "prix_total")))
         .alias("_on"),
         F.max(F.when(~F.col("on_time"), F.struct("recu_le", "date_achat"))).alias("_late"))
     seen = rows.agg(F.max("recu_le")).collect()[0][0]
