@@ -98,3 +98,34 @@ def test_rare_insults_count_too():
     assert all(model.weights[toxicity.buckets(insult)].sum() > 0 for insult in insults)
     assert np.mean([model.score(text(rng, rng.sample(insults, 3))) >= 0.5 for _ in range(200)]) > 0.9
     assert np.mean([model.score(text(rng)) < 0.5 for _ in range(200)]) > 0.95
+
+
+def test_late_words_of_a_block_count():
+    """An advert (made up for the test) is told from an article by its last words alone."""
+    rng = np.random.default_rng(2)
+
+    def block(end):
+        return ("div",), " ".join([f"w{i}" for i in rng.integers(0, 9, 40)] + end * 20)
+
+    def pages(number):
+        labels = [rng.random(5) < 0.5 for _ in range(number)]
+        return [extraction.features([block(["story"] if y else ["discount"]) for y in page]) for page in labels], labels
+
+    plain, late = extraction.features([(("div",), "w " * 40), (("div",), "w " * 40 + "discount " * 20)])
+    assert (plain[:-4] != late[:-4]).any() and abs(plain.sum() - late.sum()) < 0.2
+    (seen, labels), model = pages(64), extraction.BlockLabeller()
+    x, real = extraction._batch(seen)
+    target = np.stack(labels, axis=1).astype(np.float32)
+    for _ in range(300):
+        score, kept = model.forward(x, real)
+        for name, slope in model.gradient((score - target) / target.size, kept).items():
+            model.weights[name] = model.weights[name] - 2 * slope
+    new, expected = pages(40)
+    assert np.mean([(a == b).mean() for a, b in zip(model.label(new), expected, strict=True)]) > 0.95
+
+
+def test_extraction_trains_on_pages_without_text(spark):
+    schema = "page_id long, html string"
+    for rows in ([], [(None, None), (1, "")], [(None, "<p>One.")] * 3):
+        pages = spark.createDataFrame(rows, schema)
+        assert extraction.extract_text(pages, extraction.train(pages)).count() == len(rows)

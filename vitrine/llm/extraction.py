@@ -95,14 +95,18 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
 
 
 def features(page_blocks: Sequence[tuple[tuple[str, ...], str]]) -> np.ndarray:
-    """A row per block: hashed path, hashed first words, length and punctuation."""
+    """A row per block: hashed path, hashed words, length and punctuation.
+
+    All words count. From 16 words on they share the same total weight, so that long
+    blocks stay on one scale.
+    """
     out = np.zeros((len(page_blocks), _WIDTH), np.float32)
     for row, (path, text) in zip(out, page_blocks, strict=True):
         for name in path:
             row[crc32(name.encode()) % PATH_WIDTH] = 1
-        words = text[:200].split()
-        for word in words[:16]:
-            row[PATH_WIDTH + crc32(word.lower().encode("utf-8", "replace")) % WORD_WIDTH] += 0.1
+        words = text.lower().encode("utf-8", "replace").split()
+        row[PATH_WIDTH:PATH_WIDTH + WORD_WIDTH] = np.bincount(
+            [crc32(word) % WORD_WIDTH for word in words], minlength=WORD_WIDTH) * (1.6 / max(len(words), 16))
         row[-4:] = (min(len(text), 1000) / 1000, min(len(words), 16) / 16,
                     text[-1] in ".!?", min(len(path), 12) / 12)
     return out
@@ -240,10 +244,14 @@ def layouts(texts: Sequence[str], seed: int = 0) -> Iterator[tuple[list, np.ndar
             np.array([mark in words for _, words in found], np.float32)
 
 
-def fit(texts: Sequence[str], epochs: int = 14, rate: float = 0.01, seed: int = 0) -> BlockLabeller:
-    """Train on layouts of the texts by Adam. Without texts, nothing is learnt."""
+def fit(texts: Sequence[str], epochs: int = 14, rate: float = 0.01, seed: int = 0,
+        steps: int = 120) -> BlockLabeller:
+    """Train on layouts of the texts by Adam. Without texts, nothing is learnt.
+
+    Pages of over ``steps`` blocks are learnt in parts of that many.
+    """
     examples = [(features(found), labels) for _ in range(2) for found, labels in layouts(texts, seed + _)]
-    examples = [(x[:120], y[:120]) for x, y in examples]  # bounds the steps of training alone
+    examples = [(x[i:i + steps], y[i:i + steps]) for x, y in examples for i in range(0, len(x), steps)]
     model, rng, step = BlockLabeller(seed), np.random.default_rng(seed), 0
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -270,11 +278,21 @@ def fit(texts: Sequence[str], epochs: int = 14, rate: float = 0.01, seed: int =
 
 def train(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
           most: int = TRAINING_PAGES) -> BlockLabeller:
-    """Fit on layouts of the text of at most ``most`` pages."""
-    rows = (pages.where(F.col(html_col).isNotNull()).select(html_col, id_col)
-            .orderBy(F.xxhash64(id_col), id_col).limit(most).collect())
-    texts = ["\n".join(text for path, text in blocks(row[0]) if "a" not in path) for row in rows]
-    return fit([t for t in texts if t])
+    """Fit on layouts of the text of at most ``most`` pages, those whose ids have the
+    smallest hashes. Only their texts leave the tasks."""
+    @F.pandas_udf("string")
+    def unlinked(column: pd.Series) -> pd.Series:
+        return pd.Series(["\n".join(text for path, text in blocks(page) if "a" not in path)
+                          for page in column], dtype=object)
+
+    marked = pages.where(F.col(html_col).isNotNull()).select(
+        F.xxhash64(id_col).alias("mark"), F.col(html_col).alias("html"))
+    marks = [row[0] for row in marked.select("mark").orderBy("mark").limit(most).collect()]
+    if not marks:
+        return fit([])
+    chosen = marked.where(F.col("mark") <= marks[-1]).limit(most)
+    rows = chosen.select("mark", unlinked("html").alias("text")).collect()
+    return fit([text for _, text in sorted(map(tuple, rows)) if text])
 
 
 def extract_text(pages: DataFrame, model: BlockLabeller, html_col: str = "html",
