@@ -61,8 +61,8 @@ def test_stream_restart_loses_nothing_and_repeats_nothing(spark, workdir):
 
     def run():
         stream = P.purchase_stream(spark, feed + "/*", max_files_per_trigger=1)
-        changes = P.purchase_changes(stream, customers, articles)
-        P._run(P.daily_channel_revenue(changes, store, ck))
+        versions = P.purchase_versions(stream, customers, articles)
+        P._run(P.daily_channel_revenue(versions, store, ck))
 
     run()
     run()  # a restart on the same checkpoint applies nothing twice
@@ -71,6 +71,17 @@ def test_stream_restart_loses_nothing_and_repeats_nothing(spark, workdir):
     assert len(store.folders("daily_channel_deltas")) == 4
 
 
+def test_compacted_sums_stay_exact(spark, workdir, monkeypatch):
+    monkeypatch.setattr(P, "COMPACT_AFTER", 2)
+    feed, store = split_feed(spark, workdir + "/landing", 5), TableStore(spark, workdir + "/store")
+    stream = P.purchase_stream(spark, feed + "/*", max_files_per_trigger=1)
+    versions = P.purchase_versions(stream, read_table(spark, sf_dir("sf0.001"), "customers"),
+                                   read_table(spark, sf_dir("sf0.001"), "articles"))
+    P._run(P.customer_metrics(versions, store, workdir + "/ck"))
+    assert len(store.folders("customer_deltas")) <= 2
+    assert_same_rows(P.read_rfm_metrics(store), duck_rows(sf_dir("sf0.001"), streams.STREAM_RFM_METRICS_SQL))
+
+
 def test_replayed_batch_is_written_once(spark, workdir):
     store = TableStore(spark, workdir)
     batch = read_table(spark, sf_dir("sf0.001"), "purchases")

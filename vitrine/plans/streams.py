@@ -38,8 +38,8 @@ def stream_daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per channel from the streamed feed, corrections included."""
     inp = RetailInputs(spark, folder)
     store, checkpoint = _workspace(spark, "daily-channel")
-    changes = P.purchase_changes(_feed(spark, folder), inp.customers_raw, inp.articles_raw)
-    P._run(P.daily_channel_revenue(changes, store, checkpoint))
+    versions = P.purchase_versions(_feed(spark, folder), inp.customers_raw, inp.articles_raw)
+    P._run(P.daily_channel_revenue(versions, store, checkpoint))
     return P.read_daily_channel_revenue(store)
 
 
@@ -47,8 +47,8 @@ def stream_rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer recency, frequency and spend from the streamed feed."""
     inp = RetailInputs(spark, folder)
     store, checkpoint = _workspace(spark, "rfm-stream")
-    changes = P.purchase_changes(_feed(spark, folder), inp.customers_raw, inp.articles_raw)
-    P._run(P.customer_metrics(changes, store, checkpoint))
+    versions = P.purchase_versions(_feed(spark, folder), inp.customers_raw, inp.articles_raw)
+    P._run(P.customer_metrics(versions, store, checkpoint))
     return P.read_rfm_metrics(store)
 
 

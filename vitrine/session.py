@@ -25,9 +25,6 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Checkpoint files of ranked rows are removed once no plan refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state (one row per purchase id) kept in RocksDB, off the heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

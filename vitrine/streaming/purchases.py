@@ -9,27 +9,23 @@ twice.
 
 * ``ingest_purchases`` keeps the current purchases (newest ``recu_le`` per
   id_transaction).
-* ``purchase_changes`` is a stateful operator keyed by id_transaction that
-  remembers each purchase's current version and, when a newer version
-  arrives, emits the withdrawal of the old sale and the new sale, each only
-  if it passes the Sales rules. Daily channel revenue and per-customer RFM
-  metrics are sums of these signed changes, so corrections that move a sale
-  to another day, channel or customer are accounted for exactly.
+* ``daily_channel_revenue`` and ``customer_metrics`` join each batch's newest
+  versions with the versions stored for the same ids. Where a newer one arrived,
+  the old sale is taken off the sums and the new one added, each only if it passes
+  the Sales rules. So corrections that move a sale to another day, channel or
+  customer are accounted for exactly. Versions and sums appear in one commit.
 * ``arrival_monitor`` and ``daily_revenue_cutoff`` append per-batch partial
   aggregates and merge them when read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vitrine import schemas
 from vitrine.operators.sales import current_purchases
@@ -76,63 +72,26 @@ def read_current_purchases(store: TableStore) -> DataFrame:
     return current_purchases(store.read(CURRENT, schemas.PURCHASES))
 
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("id_transaction", T.LongType()),
+_SALE = T.StructType([
     T.StructField("id_client", T.LongType()),
-    T.StructField("date_achat", T.StringType()),
+    T.StructField("date_achat", T.DateType()),
     T.StructField("canal", T.StringType()),
     T.StructField("prix_total", T.DecimalType(10, 2)),
-    T.StructField("sign", T.IntegerType()),
 ])
 
-VERSION_STATE = T.StructType([
-    T.StructField("arrival", T.StringType()),
-    T.StructField("valid", T.BooleanType()),
-    T.StructField("id_client", T.LongType()),
-    T.StructField("date_achat", T.StringType()),
-    T.StructField("canal", T.StringType()),
-    T.StructField("prix_total", T.DecimalType(10, 2)),
+VERSIONS = T.StructType([
+    T.StructField("id_transaction", T.LongType()),
+    T.StructField("recu_le", T.TimestampNTZType()),
+    T.StructField("sale", _SALE),
+    T.StructField("before", _SALE),
 ])
 
+# Number of increments after which a stored table is rewritten as one.
+COMPACT_AFTER = 50
+
 
-_CHANGE_COLUMNS = CHANGE_SCHEMA.fieldNames()
-_VERSION_COLUMNS = ["arrival", "valid", "id_client", "date_achat", "canal", "prix_total"]
-
-
-def _version_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per id_transaction: replace the stored version by the newest arrival
-    and emit the signed sales this changes. Called once per id and
-    micro-batch, so it reads the few rows by position, without pandas
-    indexing."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        arrivals = pdf["arrival"].to_numpy()
-        i = int(arrivals.argmax()) if len(arrivals) > 1 else 0
-        if newest is None or arrivals[i] > newest[0]:
-            newest = tuple(pdf[c].iat[i] for c in _VERSION_COLUMNS)
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest[0]:
-        return
-    arrival, valid, client, day, canal, amount = newest
-    valid = bool(valid)
-    client = None if pd.isna(client) else int(client)
-    out = []
-    if old is not None and old[1]:
-        out.append((key[0], old[2], old[3], old[4], old[5], -1))
-    if valid:
-        out.append((key[0], client, day, canal, amount, 1))
-    state.update((arrival, valid, client, day, canal, amount))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=_CHANGE_COLUMNS)
-
-
-def purchase_changes(stream: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
-    """Signed sale changes (+1 a sale counts, -1 it no longer does) from the
-    newest version of each purchase.
+def purchase_versions(stream: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each arrived version of a purchase with the ``sale`` it stands for, NULL if none.
 
     A version is a sale when its fields are filled, its quantity positive and
     its customer and article known (stream-static joins on the distinct ids).
@@ -142,73 +101,91 @@ def purchase_changes(stream: DataFrame, customers: DataFrame, articles: DataFram
     valid = (F.col("date_achat").isNotNull() & F.col("quantite").isNotNull()
              & F.col("prix_total").isNotNull() & F.col("canal").isNotNull()
              & (F.col("quantite") > 0) & F.col("_c").isNotNull() & F.col("_a").isNotNull())
-    versions = (stream.join(known_c, "id_client", "left").join(known_a, "id_article", "left")
-                .select("id_transaction", "id_client",
-                        F.date_format("date_achat", "yyyy-MM-dd").alias("date_achat"),
-                        "canal", "prix_total",
-                        F.date_format("recu_le", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("arrival"),
-                        F.coalesce(valid, F.lit(False)).alias("valid")))
-    return versions.groupBy("id_transaction").applyInPandasWithState(
-        _version_changes, CHANGE_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (stream.join(known_c, "id_client", "left").join(known_a, "id_article", "left")
+            .select("id_transaction", "recu_le", F.when(valid, F.struct(*_SALE.fieldNames())).alias("sale")))
 
 
-def daily_channel_revenue(changes: DataFrame, store: TableStore, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep per (date_achat, canal) revenue deltas from the sale changes."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("date_achat", "canal").agg(
-            F.sum("sign").alias("d_nb"),
-            F.sum(F.col("prix_total") * F.col("sign")).cast("decimal(20,2)").alias("d_ca"))
-        store.write("daily_channel_deltas", deltas, "append", key=batch_key(batch, batch_id))
-    return _start(changes, write, checkpoint, "daily_channel_revenue", available_now)
+def _newest(versions: DataFrame) -> DataFrame:
+    by_arrival = Window.partitionBy("id_transaction").orderBy(F.desc("recu_le"))
+    return versions.withColumn("_nth", F.row_number().over(by_arrival)).where("_nth = 1").drop("_nth")
+
+
+def _summed(changes: DataFrame, keys: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(F.sum("d_nb").alias("d_nb"),
+                                      F.sum("d_ca").cast("decimal(20,2)").alias("d_ca"))
+
+
+def _keep_sums(versions: DataFrame, store: TableStore, checkpoint: str, table: str,
+               schema: T.StructType, available_now: bool) -> StreamingQuery:
+    """Append to ``table`` how each batch changes the number and revenue of sales per
+    key of ``schema``, and to ``<table>_versions`` the versions that caused it."""
+    keys = [c for c in schema.fieldNames() if not c.startswith("d_")]
+    held_table = f"{table}_versions"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        key = batch_key(batch, batch_id)
+        if store.has_key(table, key):
+            return
+        held = _newest(store.read(held_table, VERSIONS)
+                       .join(batch.select("id_transaction"), "id_transaction", "left_semi"))
+        newer = (_newest(batch).join(held.select("id_transaction", F.col("recu_le").alias("_held_le"),
+                                                 F.col("sale").alias("before")), "id_transaction", "left")
+                 .where("_held_le IS NULL OR recu_le > _held_le").select(*VERSIONS.fieldNames()))
+        folder = store.stage(held_table, newer)
+        signed = F.explode(F.array(F.struct(F.lit(1).alias("d_nb"), F.col("sale").alias("sale")),
+                                   F.struct(F.lit(-1).alias("d_nb"), F.col("before").alias("sale"))))
+        changes = (store.spark.read.schema(VERSIONS).parquet(folder).select(signed.alias("c"))
+                   .where("c.sale IS NOT NULL").select("c.d_nb", "c.sale.*")
+                   .withColumn("d_ca", F.col("prix_total") * F.col("d_nb")))
+        store.publish({held_table: folder, table: store.stage(table, _summed(changes, keys))}, "append", key)
+        if len(store.folders(table)) > COMPACT_AFTER:
+            store.write(held_table, _newest(store.read(held_table, VERSIONS)))
+            store.write(table, _summed(store.read(table, schema), keys))
+
+    return _start(versions, merge, checkpoint, table, available_now)
 
 
 DAILY_DELTAS = T.StructType([
-    T.StructField("date_achat", T.StringType()),
+    T.StructField("date_achat", T.DateType()),
     T.StructField("canal", T.StringType()),
     T.StructField("d_nb", T.LongType()),
     T.StructField("d_ca", T.DecimalType(20, 2)),
 ])
 
 
+def daily_channel_revenue(versions: DataFrame, store: TableStore, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep revenue per (date_achat, canal) from ``purchase_versions``."""
+    return _keep_sums(versions, store, checkpoint, "daily_channel_deltas", DAILY_DELTAS, available_now)
+
+
 def read_daily_channel_revenue(store: TableStore) -> DataFrame:
-    deltas = store.read("daily_channel_deltas", DAILY_DELTAS)
-    return (deltas.groupBy("date_achat", "canal")
-            .agg(F.sum("d_nb").alias("nb_ventes"),
-                 F.sum("d_ca").cast("decimal(20,2)").alias("ca_total"))
-            .filter(F.col("nb_ventes") > 0)
-            .select(F.to_date("date_achat").alias("date_achat"), "canal", "nb_ventes",
-                    "ca_total"))
+    return (_summed(store.read("daily_channel_deltas", DAILY_DELTAS), ["date_achat", "canal"])
+            .where("d_nb > 0")
+            .select("date_achat", "canal", F.col("d_nb").alias("nb_ventes"), F.col("d_ca").alias("ca_total")))
 
 
 CUSTOMER_DELTAS = T.StructType([
     T.StructField("id_client", T.LongType()),
-    T.StructField("date_achat", T.StringType()),
+    T.StructField("date_achat", T.DateType()),
     T.StructField("d_nb", T.LongType()),
-    T.StructField("d_amount", T.DecimalType(20, 2)),
+    T.StructField("d_ca", T.DecimalType(20, 2)),
 ])
 
 
-def customer_metrics(changes: DataFrame, store: TableStore, checkpoint: str,
+def customer_metrics(versions: DataFrame, store: TableStore, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep per-customer, per-day sale counts and spend from the changes."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("id_client", "date_achat").agg(
-            F.sum("sign").alias("d_nb"),
-            F.sum(F.col("prix_total") * F.col("sign")).cast("decimal(20,2)").alias("d_amount"))
-        store.write("customer_deltas", deltas, "append", key=batch_key(batch, batch_id))
-    return _start(changes, write, checkpoint, "customer_metrics", available_now)
+    """Keep per-customer, per-day sale counts and spend from ``purchase_versions``."""
+    return _keep_sums(versions, store, checkpoint, "customer_deltas", CUSTOMER_DELTAS, available_now)
 
 
 def read_rfm_metrics(store: TableStore, date_ref: date = date(2024, 1, 1)) -> DataFrame:
     """Recency, frequency and spend per buyer from the customer deltas."""
-    per_day = (store.read("customer_deltas", CUSTOMER_DELTAS)
-               .groupBy("id_client", "date_achat")
-               .agg(F.sum("d_nb").alias("_n"), F.sum("d_amount").alias("_a")))
-    per_client = per_day.groupBy("id_client").agg(
-        F.max(F.when(F.col("_n") > 0, F.to_date("date_achat"))).alias("_last"),
-        F.sum("_n").alias("frequence"),
-        F.sum("_a").cast("decimal(20,2)").alias("montant"))
+    per_client = (_summed(store.read("customer_deltas", CUSTOMER_DELTAS), ["id_client", "date_achat"])
+                  .groupBy("id_client").agg(
+                      F.max(F.when(F.col("d_nb") > 0, F.col("date_achat"))).alias("_last"),
+                      F.sum("d_nb").alias("frequence"),
+                      F.sum("d_ca").cast("decimal(20,2)").alias("montant")))
     return (per_client.filter(F.col("frequence") > 0)
             .select("id_client",
                     F.datediff(F.lit(date_ref), F.col("_last")).cast("int").alias("recence"),
