@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import churn_history, forecast
 from vitrine.operators import tastes as T
+from vitrine.operators.customer_value import forecast_spend
 from vitrine.plans.inputs import RetailInputs
 from vitrine.session import scratch_dir
 from vitrine.sources.store import TableStore
@@ -42,3 +43,8 @@ def article_recommendations(spark: SparkSession, folder: str, cutoff: date = dat
     sales = inp.sales.where(F.col("date_achat") < F.lit(cutoff))
     buyers, _ = T.taste_groups(T.tastes(sales, inp.categories))
     return T.recommend_articles(sales, inp.catalogue, buyers)
+
+
+def customer_value_forecast(spark: SparkSession, folder: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:
+    """What each buyer will spend in the year from ``cutoff``, from the sales before it."""
+    return forecast_spend(RetailInputs(spark, folder).sales, cutoff)
