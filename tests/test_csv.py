@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tests.conftest import sf_dir
 from vitrine import schemas
 from vitrine.operators import loading as L
-from vitrine.plans import loading
+from vitrine.plans import loading, pipeline
 from vitrine.sources.csv import (csv_lines, csv_scan, csv_sink, parse_csv_files, parse_lines, parse_records,
                                  split_csv_text)
 from vitrine.sources.store import TableStore
@@ -291,3 +291,13 @@ def test_large_files_are_split_among_tasks(spark, workdir):
             assert parse_lines(lines).select(columns).orderBy("record_no").collect() == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_load_of_table_files_holds_no_records_in_memory(spark, workdir, monkeypatch):
+    def refuse(df, *_):
+        raise AssertionError("records are kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    for table, schema in schemas.INPUT_TABLES.items():
+        csv_sink(spark.createDataFrame([], schema), f"{workdir}/{table}.csv")
+    assert pipeline.load_table_files(spark, workdir, f"{workdir}/store").isEmpty()
