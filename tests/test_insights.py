@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal as D
 from itertools import combinations
@@ -77,3 +78,14 @@ def test_standard_spellings(spark, workdir):
         *["Suède"] * 5, "web", "online", None, None, None, "B", "B", "C", "C", "C"]
     assert sorted(map(tuple, after["product_groups"].collect()), key=str) == [(1, "Maille", None), (2, "Maille", "x")]
     assert all(r.valeur == r.valeur_standard for r in N.standard_values(after).collect())
+
+
+def test_sales_are_not_grouped_by_article_for_the_ranking(spark, capsys):
+    day = date(2023, 1, 1)
+    sales = spark.createDataFrame([(1, 1, day, D("10.00"))], SALES)
+    customers = spark.createDataFrame([(1, 29, "Active", "France", None)], schemas.CUSTOMERS)
+    articles = spark.createDataFrame([(1, "Été")], "id_article long, saison string")
+    links = spark.createDataFrame([(1, 1, "A")], LINKS)
+    P.category_ranking_by_profile(sales, customers, articles, links).explain()
+    groups = re.findall(r"keys=\[(pays#.*?)\]", capsys.readouterr().out)
+    assert groups and not any("id_article" in keys for keys in groups)

@@ -14,23 +14,27 @@ def category_ranking_by_profile(sales: DataFrame, customers: DataFrame, articles
     NULL outside 0-120). A sale counts once in each of the three and for each category of
     its article. Categories of equal revenue share a rank.
 
-    Sales are added up per kind of customer and article before they are spread over
-    profiles and categories.
+    Each sale takes its article's season and categories along, and sales are added up by
+    those. Added up by article first, they would hardly get fewer.
     """
     decade = F.when(F.col("age").between(0, 120), (F.floor(F.col("age") / 10) * 10).cast("string"))
     kinds = customers.select("id_client", "pays", "statut_membre", decade.alias("decade"))
-    totals = (sales.select("id_client", "id_article", "prix_total").join(kinds, "id_client")
-              .groupBy("pays", "statut_membre", "decade", "id_article")
+    kept = articles.select("id_article", "saison").join(
+        categories.groupBy("id_article").agg(F.collect_set("id_group").alias("groups")), "id_article")
+    totals = (sales.select("id_client", "id_article", "prix_total").join(kept, "id_article").join(kinds, "id_client")
+              .select("pays", "statut_membre", "decade", "saison", F.explode("groups").alias("id_group"), "prix_total")
+              .groupBy("pays", "statut_membre", "decade", "saison", "id_group")
               .agg(F.count("*").alias("n"), F.sum("prix_total").alias("total")))
+    names = categories.groupBy("id_group").agg(F.first("nom_group").alias("categorie"))
     profiles = F.inline(F.array(*[
         F.struct(F.lit(name).alias("profil"), F.col(column).alias("valeur"))
         for name, column in (("pays", "pays"), ("statut_membre", "statut_membre"), ("age", "decade"))]))
     ranked = Window.partitionBy("profil", "valeur", "saison").orderBy(F.desc("ca_total"))
-    return (totals.join(articles.select("id_article", "saison"), "id_article").join(categories, "id_article")
-            .select(profiles, "saison", "id_group", "nom_group", "n", "total")
+    return (totals.select(profiles, "saison", "id_group", "n", "total")
             .groupBy("profil", "valeur", "saison", "id_group")
-            .agg(F.first("nom_group").alias("categorie"), F.sum("n").alias("nb_ventes"),
-                 F.sum("total").cast("decimal(20,2)").alias("ca_total"))
+            .agg(F.sum("n").alias("nb_ventes"), F.sum("total").cast("decimal(20,2)").alias("ca_total"))
+            .join(names, "id_group")
+            .select("profil", "valeur", "saison", "id_group", "categorie", "nb_ventes", "ca_total")
             .withColumn("rang", F.rank().over(ranked)))
 
 
