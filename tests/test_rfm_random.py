@@ -4,6 +4,7 @@ qcut on ranks, and with a sort done in Python."""
 from __future__ import annotations
 
 import random
+from datetime import date
 from decimal import Decimal as D
 
 import pandas as pd
@@ -134,3 +135,17 @@ def test_approx_percentiles_within_rank_tolerance(spark):
         target = math.ceil(r.p * n)
         positions = [i + 1 for i, v in enumerate(values) if v == r.montant_approx]
         assert min(abs(p - target) for p in positions) <= 0.001 * n + 1
+
+
+SALES = [(1, date(2020, 1, 5), D("2.00")), (1, date(2020, 8, 1), D("3.00")), (2, date(2020, 5, 1), D("4.00"))]
+SALES_SCHEMA = "id_client long, date_achat date, prix_total decimal(10,2)"
+
+
+def test_snapshots_run_totals_over_periods(spark, capsys):
+    found = M.snapshot_metrics(spark.createDataFrame(SALES, SALES_SCHEMA), M.quarter_starts(count=4))
+    got = sorted((r.snapshot, r.id_client, r.recence, r.frequence, r.montant) for r in found.collect())
+    assert got == [(0, 1, 87, 1, D("2.00")), (1, 1, 178, 1, D("2.00")), (1, 2, 61, 1, D("4.00")),
+                   (2, 1, 61, 2, D("5.00")), (2, 2, 153, 1, D("4.00")), (3, 1, 153, 2, D("5.00")),
+                   (3, 2, 245, 1, D("4.00"))]
+    found.explain()
+    assert "keys=[snapshot" not in capsys.readouterr().out  # no copy of a buyer's totals is grouped again

@@ -146,9 +146,9 @@ def snapshot_metrics(sales_df: DataFrame, snapshot_dates: Sequence[date]) -> Dat
 
     Snapshot ``s`` (0-based, dates ascending) covers sales dated before its
     date and measures recency to it. Sales are first reduced to one row per
-    buyer and period between two snapshot dates, then each period row is
-    copied to the snapshots that include it, so the work is bounded by buyers x
-    snapshots, not sales x snapshots.
+    buyer and period between two snapshot dates. Running totals over a buyer's
+    periods then hold for every snapshot until its next period, so no snapshot
+    is added up from copies.
     """
     dates = sorted(snapshot_dates)
     last = len(dates) - 1
@@ -160,10 +160,14 @@ def snapshot_metrics(sales_df: DataFrame, snapshot_dates: Sequence[date]) -> Dat
                .groupBy("id_client", "_first")
                .agg(F.max("date_achat").alias("_last"), F.count(F.lit(1)).alias("_n"),
                     F.sum("prix_total").alias("_sum")))
-    spread = periods.withColumn("snapshot", F.explode(F.sequence(F.col("_first"), F.lit(last))))
-    per_snapshot = spread.groupBy("snapshot", "id_client").agg(
-        F.max("_last").alias("_last"), F.sum("_n").alias("frequence"),
-        F.sum("_sum").cast("decimal(20,2)").alias("montant"))
+    in_order = Window.partitionBy("id_client").orderBy("_first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_snapshot = periods.select(
+        "id_client", "_first", F.max("_last").over(so_far).alias("_last"),
+        F.sum("_n").over(so_far).alias("frequence"),
+        F.sum("_sum").over(so_far).cast("decimal(20,2)").alias("montant"),
+        (F.lead("_first", 1, last + 1).over(in_order) - 1).alias("_until"),
+    ).withColumn("snapshot", F.explode(F.sequence("_first", "_until")))
     ref = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("snapshot") + 1)
     return per_snapshot.select(
         "snapshot", "id_client",
