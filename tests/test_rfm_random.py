@@ -149,3 +149,10 @@ def test_snapshots_run_totals_over_periods(spark, capsys):
                    (3, 2, 245, 1, D("4.00"))]
     found.explain()
     assert "keys=[snapshot" not in capsys.readouterr().out  # no copy of a buyer's totals is grouped again
+
+
+def test_segment_moves_need_no_join_with_the_snapshot_before(spark, capsys):
+    found = M.rfm_segment_migration(spark.createDataFrame(SALES, SALES_SCHEMA), M.quarter_starts(count=4))
+    assert sum(r.nb_clients for r in found.collect() if r.segment_from is None) == 2
+    found.explain()
+    assert "LeftOuter" not in capsys.readouterr().out

@@ -198,9 +198,9 @@ def rfm_segment_migration(sales_df: DataFrame,
     metrics = snapshot_metrics(sales_df, dates)
     scored = rfm_scores(metrics.drop("date_ref"), snapshot="snapshot").select(
         "snapshot", "id_client", "segment")
-    previous = scored.select((F.col("snapshot") + 1).alias("snapshot"), "id_client",
-                             F.col("segment").alias("segment_from"))
-    moves = scored.join(previous, ["snapshot", "id_client"], "left")
+    # Who has bought once is in every later snapshot, so the row before is the snapshot before.
+    before = Window.partitionBy("id_client").orderBy("snapshot")
+    moves = scored.withColumn("segment_from", F.lag("segment").over(before))
     ref = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("snapshot") + 1)
     return (moves.groupBy("snapshot", "segment_from", "segment")
             .agg(F.count(F.lit(1)).alias("nb_clients"))
