@@ -151,3 +151,8 @@ def test_taste_groups_are_nearest(spark):
 def test_taste_groups_of_nobody(spark):
     buyers, groups = tastes.taste_groups(spark.createDataFrame([], "id_client long, taste array<double>"))
     assert buyers.collect() == groups.collect() == []
+
+
+def test_recommendations_derive_the_sales_once(spark, capsys):
+    forecasts.article_recommendations(spark, sf_dir("sf0.001")).explain()
+    assert "recu_le" not in capsys.readouterr().out

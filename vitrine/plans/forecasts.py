@@ -11,7 +11,7 @@ from vitrine.operators import churn_history, forecast
 from vitrine.operators import tastes as T
 from vitrine.operators.customer_value import forecast_spend
 from vitrine.plans.inputs import RetailInputs
-from vitrine.session import scratch_dir
+from vitrine.session import scratch_dir, stored
 from vitrine.sources.store import TableStore
 
 
@@ -40,7 +40,8 @@ def taste_groups(spark: SparkSession, folder: str) -> DataFrame:
 def article_recommendations(spark: SparkSession, folder: str, cutoff: date = date(2023, 10, 1)) -> DataFrame:
     """Twelve articles for each buyer, from sales before ``cutoff`` only."""
     inp = RetailInputs(spark, folder)
-    sales = inp.sales.where(F.col("date_achat") < F.lit(cutoff))
+    # Several steps read the sales, which cost more to derive than to keep.
+    sales = stored(inp.sales.where(F.col("date_achat") < F.lit(cutoff)).select("id_client", "id_article"))
     buyers, _ = T.taste_groups(T.tastes(sales, inp.categories))
     return T.recommend_articles(sales, inp.catalogue, buyers)
 
