@@ -156,3 +156,10 @@ def test_taste_groups_of_nobody(spark):
 def test_recommendations_derive_the_sales_once(spark, capsys):
     forecasts.article_recommendations(spark, sf_dir("sf0.001")).explain()
     assert "recu_le" not in capsys.readouterr().out
+
+
+def test_a_buyers_purchases_come_in_one_row(spark):
+    feed = [(i, 5, 9, date(2020, 3 * i, 1), 1, D("1.00"), "web", datetime(2020, 3 * i, 2)) for i in (1, 2, 3)]
+    low = 2020 * 4 + 1
+    row, = H.purchase_spans(spark.createDataFrame(feed, schemas.PURCHASES), low, low + 2).collect()
+    assert row.id_client == 5 and sorted(s.start for s in row.spans) == [low, low + 1, low + 2]

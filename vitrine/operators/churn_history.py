@@ -40,9 +40,10 @@ def status_periods(changes: DataFrame) -> DataFrame:
             .withColumn("jusqu_au", F.lead("date_effet").over(following)))
 
 
-def purchase_habits(purchases: DataFrame, first: int, last: int) -> DataFrame:
-    """Per buyer and quarter start: number of purchases and days of the first and last
-    one, as the feed stood at that start. A correction counts from its arrival on."""
+def purchase_spans(purchases: DataFrame, first: int, last: int) -> DataFrame:
+    """Per buyer, its purchases by the quarter starts at which the feed held them (``spans``):
+    ``start`` and ``end``, number of purchases and days of the first and last one. A
+    correction counts from its arrival on."""
     arrivals = Window.partitionBy("id_transaction").orderBy("recu_le")
     known = purchases.select("id_transaction", "id_client", "date_achat", "recu_le",
                              F.lead("recu_le").over(arrivals).alias("_next"))
@@ -51,11 +52,24 @@ def purchase_habits(purchases: DataFrame, first: int, last: int) -> DataFrame:
     spans = (known.where("date_achat is not null")
              .select("id_client", "date_achat", F.greatest(start, F.lit(first)).alias("start"),
                      F.least(end, F.lit(last)).alias("end")).where("start <= end"))
-    # Purchases of the same span are added up before they are repeated for each quarter.
     return (spans.groupBy("id_client", "start", "end").agg(
         F.count("*").alias("n"), F.min("date_achat").alias("first"), F.max("date_achat").alias("last"))
-        .withColumn("quarter", F.explode(F.sequence("start", "end"))).groupBy("id_client", "quarter")
-        .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
+        .groupBy("id_client").agg(F.collect_list(F.struct("start", "end", "n", "first", "last")).alias("spans")))
+
+
+def with_habits(buyers: DataFrame) -> DataFrame:
+    """Number of purchases and days of the first and last one that were known at ``quarter``,
+    in place of ``spans``."""
+    known = F.filter("spans", lambda s: F.col("quarter").between(s["start"], s["end"]))
+    return buyers.withColumn("known", known).withColumns({
+        "n": F.aggregate("known", F.lit(0).cast("long"), lambda n, s: n + s["n"]),
+        "first": F.array_min("known.first"), "last": F.array_max("known.last")}).drop("spans", "known")
+
+
+def purchase_habits(purchases: DataFrame, first: int, last: int) -> DataFrame:
+    """A row per buyer and quarter start at which purchases of it were known."""
+    each = purchase_spans(purchases, first, last).withColumn("quarter", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return with_habits(each).where("n > 0")
 
 
 def churn_scores_history(purchases: DataFrame, customers: DataFrame, changes: DataFrame,
@@ -66,27 +80,27 @@ def churn_scores_history(purchases: DataFrame, customers: DataFrame, changes: Da
     before it. The probability is that of leaving within the three months from it on.
     """
     low, high = (d.year * 4 + (d.month - 1) // 3 for d in (first, last))
-    periods = saved(status_periods(changes))
     signed = customers.groupBy("id_client").agg(F.min("date_inscription").alias("since")).where("since is not null")
-    present = signed.select("id_client", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("quarter"), "since") \
-        .where(_quarter(F.col("since")) < F.col("quarter"))
-    # Gone from the first quarter start after leaving to the last one up to the next change.
-    gone = periods.where("left").select(
-        "id_client", F.greatest(_quarter(F.col("date_effet")) + 1, F.lit(low)).alias("a"),
-        F.least(F.coalesce(_quarter(F.col("jusqu_au")), F.lit(high)), F.lit(high)).alias("b")) \
-        .where("a <= b").select("id_client", F.explode(F.sequence("a", "b")).alias("quarter"))
-    leaving = periods.where("left").select("id_client", _quarter(F.col("date_effet")).alias("quarter")) \
-        .distinct().withColumn("leaves", F.lit(1))
+    # A departure without a date came before the first quarter start.
+    departures = status_periods(changes).where("left").groupBy("id_client").agg(F.collect_list(F.struct(
+        F.coalesce(_quarter(F.col("date_effet")), F.lit(low - 1)).alias("quarter"),
+        F.coalesce(_quarter(F.col("jusqu_au")), F.lit(high)).alias("until"))).alias("departures"))
+    quarter = F.col("quarter")
+    gone = F.exists("departures", lambda d: (d["quarter"] < quarter) & (quarter <= d["until"]))
+    leaves = F.exists("departures", lambda d: d["quarter"] == quarter)
+    # All that is known of a customer is joined in one row, which is then repeated for each quarter.
+    present = (signed.join(departures, "id_client", "left")
+               .join(purchase_spans(purchases, low, high), "id_client", "left")
+               .withColumn("quarter", F.explode(F.sequence(F.lit(low), F.lit(high))))
+               .where((_quarter(F.col("since")) < quarter) & ~F.coalesce(gone, F.lit(False))))
     start = F.make_date(F.floor(F.col("quarter") / 4).cast("int"), F.col("quarter") % 4 * 3 + 1, F.lit(1))
     silent = F.datediff(start, "last")
     # Ninety days more keep the pace of new buyers down.
     missed = silent * F.col("n") / (F.datediff(start, "first") + 90)
     cell = _bin(silent, SILENT_DAYS) * (len(MISSED_PURCHASES) + 1) + _bin(missed, MISSED_PURCHASES)
-    members = saved(present.join(gone, ["id_client", "quarter"], "left_anti")
-                    .join(purchase_habits(purchases, low, high), ["id_client", "quarter"], "left")
-                    .join(leaving, ["id_client", "quarter"], "left")
-                    .select("id_client", "quarter", start.alias("date_ref"), cell.alias("cell"),
-                            F.coalesce("leaves", F.lit(0)).alias("leaves")))
+    members = saved(with_habits(present).select(
+        "id_client", "quarter", start.alias("date_ref"), cell.alias("cell"),
+        F.coalesce(leaves, F.lit(False)).cast("int").alias("leaves")))
 
     # From here on, a row per quarter and cell. Counts go to all later quarters.
     seen = (members.groupBy("quarter", "cell").agg(F.count("*").alias("n"), F.sum("leaves").alias("left"))
