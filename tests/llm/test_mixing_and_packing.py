@@ -8,6 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from vitrine.llm import mixing, packing, tokens
+from vitrine.llm.common import keyed, numbered_documents
 
 SCHEMA = "doc_id long, text string, source string, size int, copies string"
 
@@ -85,3 +86,17 @@ def test_ids_of_texts_of_any_length(monkeypatch):
     fast = [tokens.token_ids(ranks(), t) for t in texts]
     monkeypatch.setattr(tokens, "FAST_CHARACTERS", -1)
     assert [tokens.token_ids(ranks(), t) for t in texts] == fast
+
+
+def test_whole_documents_are_dealt_out_once(spark, capsys):
+    # Texts made up for the test; one comes twice, one has no id.
+    some = docs(spark, [(1, "a b c", "x"), (1, "a b c", "x"), (None, "d e", "y"), (3, "f", "y")])
+    rows, found = keyed(some), keyed(docs(spark, [(1, "a b c", "x"), (None, "d e", "y"), (3, "f", "y")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = numbered_documents(rows, found.select("doc", "key"))
+        found.select("row", "nth").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.count("Exchange") == 2  # the documents, and what is joined to them
+    assert sorted(r.nth for r in found.collect()) == [1, 1, 1, 2]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,19 @@ def join_documents(rows: DataFrame, found: DataFrame, how: str = "inner") -> Dat
     return rows.join(found, same, how).drop("_doc", "_key")
 
 
+def numbered_documents(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Like ``join_documents``, with ``nth``: equal documents numbered from 1.
+
+    The join and the numbering share their columns, so that whole rows move only once.
+    """
+    def named(df: DataFrame) -> DataFrame:
+        return df.withColumns({"_id": F.coalesce(F.col("doc").cast("string"), F.lit("")), "_none": F.isnull("doc")})
+
+    same = ["key", "_id", "_none"]
+    return (named(rows).join(named(found).drop("doc"), same)
+            .withColumn("nth", F.row_number().over(Window.partitionBy(*same).orderBy("key"))).drop("_id", "_none"))
+
+
 BROADCAST_ROWS = 1 << 17  # of up to some 200 bytes each
 
 

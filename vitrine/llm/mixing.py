@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import join_documents, keyed, read
+from vitrine.llm.common import keyed, numbered_documents, read
 from vitrine.operators.ranking import with_positions
 from vitrine.session import saved
 
@@ -97,12 +97,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     rows = keyed(docs, id_col, text_col)
     taken = (sample_sources(docs, weights, max_copies, seed, id_col, text_col, source_col)
              .groupBy("doc", "key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
-    joined = join_documents(rows, taken)
     # Equal rows share their copies as evenly as they go.
-    nth = F.row_number().over(Window.partitionBy("key", "doc").orderBy("key"))
     copies = F.floor(F.col("copies") / F.col("rows")) + (
-        nth <= F.col("copies") % F.col("rows")).cast("int")
-    return (joined.withColumn("copies", copies).where("copies > 0")
+        F.col("nth") <= F.col("copies") % F.col("rows")).cast("int")
+    return (numbered_documents(rows, taken).withColumn("copies", copies).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("row.*"))
 

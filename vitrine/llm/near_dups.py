@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from vitrine.llm.common import BROADCAST_ROWS, join_documents, keyed, read
+from vitrine.llm.common import BROADCAST_ROWS, keyed, numbered_documents, read
 from vitrine.session import stored
 
 SIMILARITY = 0.8
@@ -289,11 +289,9 @@ def _buckets(rows: DataFrame) -> DataFrame:
                   .select("entry", "key", "other", "size", "bins"))
 
 
-def _texts(rows: DataFrame, firsts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of each of ``keys``, taken from one of its documents."""
-    chosen = firsts.join(keys, "key", "left_semi")
-    return stored(join_documents(rows, chosen).select("key", "text")
-                 .dropDuplicates(["key"]))
+def _texts(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of each of ``keys``. Copies are dropped before texts move."""
+    return stored(rows.select("key", "text").dropDuplicates(["key"]).join(keys, "key", "left_semi"))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -332,10 +330,10 @@ def _leaders(buckets: DataFrame, led: DataFrame, number: int) -> DataFrame:
             .select(buckets.columns))
 
 
-def _classes(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+def _classes(rows: DataFrame) -> DataFrame:
     """``key`` and ``root`` of the texts that have near duplicates."""
     buckets = _buckets(rows)
-    texts = _texts(rows, firsts, buckets.select("key").distinct())
+    texts = _texts(rows, buckets.select("key").distinct())
     members = buckets.withColumn("root", F.col("key"))
     first = buckets.groupBy("entry").agg(F.min(F.struct("other", "key")).alias("first")).select("entry", "first.key")
     leaders = stored(members.join(first, ["entry", "key"], "left_semi"))
@@ -373,7 +371,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = keyed(docs, id_col, text_col)
     firsts = stored(rows.groupBy("key").agg(F.min("doc").alias("doc")))
-    classes = _classes(rows, firsts)
+    classes = _classes(rows)
     rooted = stored(firsts.join(classes, "key", "left")
                    .select("key", "doc", F.coalesce("root", "key").alias("root")))
     ids = stored(rooted.groupBy("root").agg(F.min("doc").alias("class_id")))
@@ -388,9 +386,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     rows = keyed(docs, id_col, text_col)
     kept = (near_duplicates(docs, id_col, text_col).where(F.col("doc").eqNullSafe(F.col("class_id")))
             .groupBy("root").agg(F.min("class_id").alias("doc"), F.min("key").alias("key")).drop("root"))
-    nth = F.row_number().over(Window.partitionBy("key", "doc").orderBy("key"))
-    return (join_documents(rows, kept)
-            .withColumn("nth", nth).where("nth = 1").select("row.*"))
+    return numbered_documents(rows, kept).where("nth = 1").select("row.*")
 
 
 def document_classes(spark, folder: str) -> DataFrame:
