@@ -161,3 +161,25 @@ def test_crowded_buckets(spark, monkeypatch, broadcast_rows):
     assert all(got[i] == i for i in range(300))
     assert {got[i] for i in range(300, 600)} == {300} and {got[i] for i in range(600, 700)} == {600}
     assert sum(compared) < 100 * len(rows)
+
+
+def test_entries_of_one_text_are_not_stored(spark, monkeypatch):
+    """Texts that crowd in a few entries don't make the tables hold every entry of every text."""
+    sizes, stored = [], near_dups.stored
+
+    def counted(df):
+        sizes.append((out := stored(df)).count())
+        return out
+
+    monkeypatch.setattr(near_dups, "stored", counted)
+    rng = random.Random(4)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage = words(80)
+    texts = [(passage if i < 70 else words(80)) + words(3) for i in range(400)]
+    docs = rows(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    got = {r.doc: r.class_id for r in near_dups.near_duplicates(docs).collect()}
+    assert got == {i: 0 if i < 70 else i for i in range(400)}
+    assert max(sizes) < 330 * near_dups.SKETCH_ENTRIES

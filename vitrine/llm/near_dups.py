@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
-from vitrine.llm.common import BROADCAST_ROWS, keyed, numbered_documents, read
+from vitrine.llm.common import BROADCAST_ROWS, hinted, keyed, numbered_documents, read
 from vitrine.session import stored
 
 SIMILARITY = 0.8
@@ -245,7 +245,7 @@ def _sketch_again(few: np.ndarray | None):
 
 
 def _uncrowded(entries: DataFrame, crowded: DataFrame, rows: DataFrame) -> DataFrame:
-    """``entry``, ``key`` and ``other`` with the texts of ``crowded`` entries dealt anew.
+    """``entry``, ``key`` and ``other`` with the texts of ``crowded`` entries dealt anew. Rows may repeat.
 
     Only texts that hold nothing but common shingles still crowd. Texts with little else,
     such as those of a large group of near copies, can be similar by their common part
@@ -253,8 +253,7 @@ def _uncrowded(entries: DataFrame, crowded: DataFrame, rows: DataFrame) -> DataF
     any of them is so to the one with the fewest ``other`` shingles, so one leader will do.
     """
     held = stored(entries.join(crowded, "entry", "left_semi"))
-    texts = stored(rows.join(held.select("key").distinct(), "key", "left_semi").select("key", "text")
-                   .dropDuplicates(["key"]).mapInPandas(_label_texts, "key long, labelled array<long>"))
+    texts = stored(_texts(rows, held).mapInPandas(_label_texts, "key long, labelled array<long>"))
     each = texts.select("key", F.explode("labelled").alias("shingle"))
     common = stored(each.groupBy("shingle").count().where(F.col("count") > CROWDED).select("shingle"))
     if common.count() <= BROADCAST_ROWS:
@@ -265,39 +264,46 @@ def _uncrowded(entries: DataFrame, crowded: DataFrame, rows: DataFrame) -> DataF
     again = stored(asked.mapInPandas(_sketch_again(few), "key long, other long, size long, sketch array<long>"))
     dealt = again.select(F.explode("sketch").alias("entry"), "key")
     together = held.join(again.where(F.col("other") <= (1 - SIMILARITY) * F.col("size")).select("key", "other"), "key")
-    return (entries.join(crowded, "entry", "left_anti").select("entry", "key").union(dealt).distinct()
+    return (entries.join(crowded, "entry", "left_anti").select("entry", "key").union(dealt)
             .withColumn("other", F.lit(None).cast("long"))
             .union(together.select(F.xxhash64("entry").alias("entry"), "key", "other")))
 
 
-def _buckets(rows: DataFrame) -> DataFrame:
-    """``entry``, ``key``, ``other`` (null but in single buckets), ``size`` and ``bins`` of texts
-    that share a sketch entry."""
+def _buckets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``entry``, ``key`` and ``other`` (null but in single buckets) of texts that share a
+    sketch entry; ``key``, ``size`` and ``bins`` of all texts.
+
+    Few entries are shared. The others move only to be counted and to be compared, as two numbers each.
+    """
     rows = rows.where("text != ''").select("key", "text")
     sketches = stored(rows.mapInPandas(
         _sketches, "key long, size long, bins binary, sketch array<long>")
         .dropDuplicates(["key"]))
     entries = sketches.select(F.explode(F.array_distinct("sketch")).alias("entry"), "key")
-    counts = stored(entries.groupBy("entry").count().where("count > 1"))
-    crowded = counts.where(F.col("count") > CROWDED).select("entry")
-    if crowded.isEmpty():
-        members = entries.join(counts, "entry", "left_semi").withColumn("other", F.lit(None).cast("long"))
-    else:
-        dealt = stored(_uncrowded(entries, crowded, rows))
-        members = dealt.join(dealt.groupBy("entry").count().where("count > 1"), "entry", "left_semi")
-    return stored(stored(members).join(sketches.select("key", "size", "bins"), "key")
-                  .select("entry", "key", "other", "size", "bins"))
+    crowded = stored(entries.groupBy("entry").count().where(F.col("count") > CROWDED).select("entry"))
+    number = crowded.count()
+    dealt = (_uncrowded(entries, hinted(crowded, number), rows) if number
+             else entries.withColumn("other", F.lit(None).cast("long")))
+    entry = Window.partitionBy("entry")
+    shared = F.min("key").over(entry) != F.max("key").over(entry)
+    return (stored(dealt.withColumn("shared", shared).where("shared").drop("shared").distinct()),
+            sketches.select("key", "size", "bins"))
 
 
-def _texts(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of each of ``keys``. Copies are dropped before texts move."""
-    return stored(rows.select("key", "text").dropDuplicates(["key"]).join(keys, "key", "left_semi"))
+def _texts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of each key in ``found``. Texts of other keys, and copies, don't move
+    while the keys are few."""
+    keys = stored(found.select("key").distinct())
+    return (rows.select("key", "text").dropDuplicates(["key"])
+            .join(hinted(keys, keys.count()), "key", "left_semi"))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose texts are similar enough."""
-    with_b = pairs.join(texts.toDF("b", "text_b"), "b")
-    return (with_b.join(texts.toDF("a", "text_a"), "a")
+    number = pairs.count()
+    with_b = hinted(pairs, number).join(texts.toDF("b", "text_b"), "b")
+    with_a = texts.toDF("a", "text_a").join(hinted(pairs.select("a"), number), "a", "left_semi")
+    return (with_b.join(with_a, "a")
             .where(_similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -332,15 +338,18 @@ def _leaders(buckets: DataFrame, led: DataFrame, number: int) -> DataFrame:
 
 def _classes(rows: DataFrame) -> DataFrame:
     """``key`` and ``root`` of the texts that have near duplicates."""
-    buckets = _buckets(rows)
-    texts = _texts(rows, buckets.select("key").distinct())
+    buckets, measures = _buckets(rows)
+    texts = stored(_texts(rows, buckets))
+    measures = stored(measures.join(texts.select("key"), "key", "left_semi"))
     members = buckets.withColumn("root", F.col("key"))
     first = buckets.groupBy("entry").agg(F.min(F.struct("other", "key")).alias("first")).select("entry", "first.key")
     leaders = stored(members.join(first, ["entry", "key"], "left_semi"))
     classes = tested = led = None
     number = LEADERS
     while True:
-        pairs = _candidates(members, leaders)
+        # Bins are wide: only those of buckets with a leader move.
+        asked = members.join(leaders.select("entry").distinct(), "entry", "left_semi")
+        pairs = _candidates(asked.join(measures, "key"), leaders.join(measures, "key"))
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         found = stored(_aligned(pairs, texts))
         if classes is None:
